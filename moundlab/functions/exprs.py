@@ -44,9 +44,21 @@ def in_set(c, values) -> Column:
     return F.coalesce(col(c).isin(*values), F.lit(False))
 
 
+# Decimal type used to sum measurements exactly: 8 places hold every value the
+# tracking data records, and 12 integer digits hold any measurement.
+EXACT_SUM_TYPE = "decimal(20,8)"
+
+
 def mean_of(c) -> Column:
-    """Mean with nulls skipped; booleans count as 1/0."""
-    return F.avg(col(c).cast("double"))
+    """Mean with nulls skipped, booleans counting as 1/0, independent of row order.
+
+    Values are summed as decimals, so the sum is exact whatever the partitioning
+    or the order in which partial sums merge; the mean is then read as the
+    nearest double. A double sum could land on either side of an exact tie such
+    as 0.6725 depending on that order, and the rounded profile would change
+    from run to run.
+    """
+    return F.avg(col(c).cast("double").cast(EXACT_SUM_TYPE)).cast("double")
 
 
 def r3_mean(c) -> Column:
@@ -65,7 +77,7 @@ def share_equal(c, value) -> Column:
 
 def rate_when(flag, cond) -> Column:
     """Mean of ``flag`` over the rows where ``cond`` is true; null when none qualifies."""
-    return F.avg(F.when(col(cond), col(flag).cast("int")))
+    return mean_of(F.when(col(cond), col(flag)))
 
 
 def capitalize(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import format_name, r1, r2, r3, r3_mean, r3_std, rate_when, share_equal, weighted_mean_exact
+from moundlab.functions.exprs import format_name, mean_of, r1, r2, r3, r3_mean, r3_std, rate_when, share_equal, weighted_mean_exact
 from moundlab.operators.pitchers import batter_split_measures
 
 BATTER_TYPE_KEYS = ("batter", "pitch_type", "pitch_name")
@@ -113,7 +113,7 @@ def _hand_aggs():
     for h in HANDS:
         is_h = F.col("p_throws") == F.lit(h)
         aggs.append(F.when(F.count(F.when(is_h, 1)) > 0, F.count(F.when(is_h, F.col("pitch_type")))).alias(f"pitches_faced_{h}"))
-        aggs += [r3(F.avg(F.when(is_h, F.col(m).cast("double")))).alias(f"{m}_{h}") for m in HAND_MEASURES]
+        aggs += [r3(mean_of(F.when(is_h, F.col(m)))).alias(f"{m}_{h}") for m in HAND_MEASURES]
     return aggs
 
 
@@ -140,7 +140,7 @@ def _count_aggs():
     for name, src in COUNT_FEATURES:
         for b, s in LEGAL_COUNTS:
             in_count = (F.col("balls") == F.lit(b)) & (F.col("strikes") == F.lit(s))
-            aggs.append(r3(F.avg(F.when(in_count, F.col(src).cast("double")))).alias(f"{name}_{b}_{s}"))
+            aggs.append(r3(mean_of(F.when(in_count, F.col(src)))).alias(f"{name}_{b}_{s}"))
     return aggs
 
 
@@ -243,7 +243,7 @@ def batter_overall_summary(pa: DataFrame, players: DataFrame, by_type: DataFrame
     for name, src in COUNT_FEATURES:
         for b, s in LEGAL_COUNTS:
             in_count = legal & (F.col("balls") == F.lit(b)) & (F.col("strikes") == F.lit(s))
-            count_aggs.append(r3(F.avg(F.when(in_count, F.col(src).cast("double")))).alias(f"{name}_{b}_{s}"))
+            count_aggs.append(r3(mean_of(F.when(in_count, F.col(src)))).alias(f"{name}_{b}_{s}"))
     wide = pa.groupBy("batter").agg(*_totals_aggs(), *count_aggs, *_hand_aggs())
     totals_cols = [c for c in wide.columns if not (c in {a for a in _count_names()} or c in _hand_names())]
     out = (

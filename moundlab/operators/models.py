@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import r1, r3
+from moundlab.functions.exprs import mean_of, r1, r3
 from moundlab.operators.features import HIT_EVENTS, STRIKEOUT_EVENTS, WALK_EVENTS, in_set, pitcher_inputs
 from moundlab.sources.current import latest_per_key
 from moundlab.sources.schema import PA_KEY
@@ -84,14 +84,14 @@ def training_table(current: DataFrame, cutoff) -> DataFrame:
     )
     hist = pitcher_inputs(current).filter(F.col("game_date") < cutoff)
     p = hist.groupBy("pitcher").agg(
-        F.avg("release_speed").alias("pitcher_avg_velocity"),
-        F.avg(F.col("is_whiff").cast("double")).alias("pitcher_whiff_rate"),
-        F.avg("woba_value").alias("pitcher_woba_against"),
+        mean_of("release_speed").alias("pitcher_avg_velocity"),
+        mean_of("is_whiff").alias("pitcher_whiff_rate"),
+        mean_of("woba_value").alias("pitcher_woba_against"),
     )
     b = hist.groupBy("batter").agg(
-        F.avg("woba_value").alias("batter_woba"),
-        F.avg(F.col("is_whiff").cast("double")).alias("batter_whiff_rate"),
-        F.avg(F.col("is_chase").cast("double")).alias("batter_chase_rate"),
+        mean_of("woba_value").alias("batter_woba"),
+        mean_of("is_whiff").alias("batter_whiff_rate"),
+        mean_of("is_chase").alias("batter_chase_rate"),
     )
     return pas.join(p, "pitcher", "left").join(b, "batter", "left").select(
         "game_pk",
@@ -266,7 +266,7 @@ def train_pitch_type_contact(pa: DataFrame, holdout_year) -> DataFrame:
     """Each batter's exit velocity per pitch type over train-season PA rows (as in the pitch-type profile)."""
     train = pa.filter(F.col("game_year") < holdout_year)
     keyed = train.filter(F.col("batter").isNotNull() & F.col("pitch_type").isNotNull() & F.col("pitch_name").isNotNull())
-    return keyed.groupBy("batter", "pitch_type", "pitch_name").agg(r1(r3(F.avg("launch_speed"))).alias("batter_type_exit_velocity"))
+    return keyed.groupBy("batter", "pitch_type", "pitch_name").agg(r1(r3(mean_of("launch_speed"))).alias("batter_type_exit_velocity"))
 
 
 def contact_frame(pa: DataFrame, holdout_year=None) -> tuple[DataFrame, Column]:

@@ -81,7 +81,7 @@ def _r(expr: str, d: int) -> str:
 
 
 def _m(c: str, d: int = 3) -> str:
-    return _r(f"avg(CAST({c} AS DOUBLE))", d)
+    return _r(f"CAST(avg(CAST(CAST({c} AS DOUBLE) AS DECIMAL(20, 8))) AS DOUBLE)", d)
 
 
 def _sd(c: str) -> str:
@@ -89,7 +89,7 @@ def _sd(c: str) -> str:
 
 
 def _when_mean(cond: str, c: str) -> str:
-    return _r(f"avg(CASE WHEN {cond} THEN CAST({c} AS DOUBLE) END)", 3)
+    return _r(f"CAST(avg(CAST(CASE WHEN {cond} THEN CAST({c} AS DOUBLE) END AS DECIMAL(20, 8))) AS DOUBLE)", 3)
 
 
 def _with(*ctes: str) -> str:

@@ -10,9 +10,9 @@ from moundlab.plans import from_files
 from moundlab.plans.reference_sql import ORACLES
 from tests.compare import diff, duck_rows, duckdb_with_tables, spark_rows
 
-# Rounded means are compared to one unit of their last decimal: the two engines
-# sum doubles in different orders, which can move an exact tie by one unit.
-ROUNDING_TOL = 1.0e-3 + 1e-12
+# Means are exact in both engines, so rounded values agree exactly; unrounded
+# statistics may differ in the last bits of a double.
+ROUNDING_TOL = 1e-9
 
 
 @pytest.fixture(scope="module")
