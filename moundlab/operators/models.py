@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import mean_of, r1, r3
+from moundlab.functions.exprs import mean_of, r1, r3, round_half_even
 from moundlab.operators.features import HIT_EVENTS, STRIKEOUT_EVENTS, WALK_EVENTS, in_set, pitcher_inputs
 from moundlab.sources.current import latest_per_key
 from moundlab.sources.schema import PA_KEY
@@ -133,6 +133,35 @@ def month_cutoff(df: DataFrame) -> Column:
     return df.select(F.trunc(F.max("game_date"), "month")).scalar()
 
 
+def as_of_season(rows: DataFrame, pa: DataFrame, keys, measures: dict, digits=None) -> DataFrame:
+    """Per (keys, season) of ``rows``, means of ``measures`` over the keys' PA rows of earlier seasons.
+
+    Sums and counts are taken once per (keys, season) and accumulated over
+    seasons with a running window per player, so every season's view costs one
+    aggregation in total, not one pass per season. A row of season ``s`` thus
+    sees exactly the history a model would have had on 1 January of ``s``.
+    ``digits`` rounds each mean twice (3 places, then ``digits``), as the
+    pitch-type profile does.
+    """
+    keys = list(keys)
+    aggs = []
+    for name, expr in measures.items():
+        aggs += [F.sum(expr.cast("double").cast("decimal(20,8)")).alias(f"_s_{name}"), F.count(expr).alias(f"_c_{name}")]
+    sums = pa.groupBy(*keys, "game_year").agg(*aggs)
+    grid = rows.select(*keys, "game_year").unionByName(sums.select(*keys, "game_year")).distinct()
+    g = grid.join(sums, [*keys, "game_year"], "left")
+    w = Window.partitionBy(*keys).orderBy("game_year").rowsBetween(Window.unboundedPreceding, -1)
+    cols = []
+    for name in measures:
+        total, n = F.sum(f"_s_{name}").over(w), F.sum(f"_c_{name}").over(w)
+        if digits is None:
+            m = F.try_divide(total.cast("double"), n)
+        else:
+            m = round_half_even(r3(F.try_divide(total, n).cast("double")), digits)
+        cols.append(m.alias(name))
+    return g.select(*keys, "game_year", *cols)
+
+
 def season_holdout_split(tt: DataFrame, holdout_year=None) -> DataFrame:
     """``train`` for seasons before ``holdout_year`` (default the latest), ``test`` for it; later seasons dropped."""
     hy = latest_season(tt) if holdout_year is None else F.lit(holdout_year)
@@ -216,9 +245,43 @@ def save_models(models: dict[str, PipelineModel], model_dir: str) -> None:
         m.write().overwrite().save(os.path.join(model_dir, t))
 
 
-def outcome_probability_model(split_tt: DataFrame, model_dir: str | None = None, seed: int = 7):
-    """Fit hit, strikeout and walk models on ``train`` rows; return (test predictions, models)."""
-    models = fit_outcome_models(split_tt.filter(F.col("split") == "train"), seed)
+PITCHER_PROFILE_FEATURES = ("pitcher_avg_velocity", "pitcher_whiff_rate", "pitcher_woba_against")
+BATTER_PROFILE_FEATURES = ("batter_woba", "batter_whiff_rate", "batter_chase_rate")
+
+
+def as_of_season_profiles(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """``rows`` with every profile feature replaced by its value from the seasons before the row's own.
+
+    A training row's cutoff-date profile contains the row's own outcome; fitted
+    on such features a model learns the leak and fails on a later season whose
+    profiles do not contain it. Seen from 1 January of its own season, each
+    training row has the kind of features a hold-out row has.
+    """
+    pa = pitcher_inputs(current)
+    p = as_of_season(rows, pa, ["pitcher"], {
+        "pitcher_avg_velocity": F.col("release_speed"),
+        "pitcher_whiff_rate": F.col("is_whiff"),
+        "pitcher_woba_against": F.col("woba_value"),
+    })
+    b = as_of_season(rows, pa, ["batter"], {
+        "batter_woba": F.col("woba_value"),
+        "batter_whiff_rate": F.col("is_whiff"),
+        "batter_chase_rate": F.col("is_chase"),
+    })
+    base = rows.drop(*PITCHER_PROFILE_FEATURES, *BATTER_PROFILE_FEATURES)
+    return base.join(p, ["pitcher", "game_year"], "left").join(b, ["batter", "game_year"], "left")
+
+
+def outcome_probability_model(split_tt: DataFrame, model_dir: str | None = None, seed: int = 7, current: DataFrame | None = None):
+    """Fit hit, strikeout and walk models on ``train`` rows; return (test predictions, models).
+
+    With ``current`` given, training rows use as-of-season profiles (see
+    ``as_of_season_profiles``); test rows always keep the table's features.
+    """
+    train = split_tt.filter(F.col("split") == "train")
+    if current is not None:
+        train = as_of_season_profiles(train, current)
+    models = fit_outcome_models(train, seed)
     if model_dir is not None:
         save_models(models, model_dir)
     return score_outcomes(models, split_tt.filter(F.col("split") == "test")), models
@@ -278,6 +341,19 @@ def contact_frame(pa: DataFrame, holdout_year=None) -> tuple[DataFrame, Column]:
     return _feature_frame(joined, PITCH_FEATURES + ("batter_type_exit_velocity",)), hy
 
 
+def contact_training_rows(pa: DataFrame, hy: Column) -> DataFrame:
+    """Train-season batted balls whose batter feature is taken from the seasons before their own.
+
+    The train-season profile of a batter includes each training row's own exit
+    velocity; the as-of-season value does not, like the hold-out rows' value.
+    """
+    rows = batted_ball_rows(pa).filter(F.col("game_year") < hy)
+    keys = ["batter", "pitch_type", "pitch_name"]
+    keyed = pa.filter(F.col("batter").isNotNull() & F.col("pitch_type").isNotNull() & F.col("pitch_name").isNotNull())
+    prof = as_of_season(rows, keyed, keys, {"batter_type_exit_velocity": F.col("launch_speed")}, digits=1)
+    return _feature_frame(rows.join(prof, [*keys, "game_year"], "left"), PITCH_FEATURES + ("batter_type_exit_velocity",))
+
+
 def _contact_stages(label: str, regression: bool, seed: int):
     feats = list(PITCH_FEATURES) + ["batter_type_exit_velocity"]
     imputed = [f"{f}__f" for f in feats]
@@ -296,7 +372,7 @@ def _contact_stages(label: str, regression: bool, seed: int):
 def exit_velocity_model(pa: DataFrame, holdout_year=None, model_dir: str | None = None, seed: int = 7):
     """Predict exit velocity of hold-out-season batted balls; return (predictions, model)."""
     frame, hy = contact_frame(pa, holdout_year)
-    train = frame.filter(F.col("game_year") < hy)
+    train = contact_training_rows(pa, hy)
     test = frame.filter(F.col("game_year") == hy)
     model = _contact_stages("launch_speed", True, seed).fit(train)
     if model_dir is not None:
@@ -308,9 +384,9 @@ def exit_velocity_model(pa: DataFrame, holdout_year=None, model_dir: str | None
 def hard_contact_model(pa: DataFrame, holdout_year=None, model_dir: str | None = None, seed: int = 7, hard_speed: float = 95.0):
     """Probability that a hold-out-season batted ball leaves the bat at ``hard_speed`` or more."""
     frame, hy = contact_frame(pa, holdout_year)
-    frame = frame.withColumn("is_hard", (F.col("launch_speed") >= hard_speed).cast("double"))
-    train = frame.filter(F.col("game_year") < hy)
-    test = frame.filter(F.col("game_year") == hy)
+    label = (F.col("launch_speed") >= hard_speed).cast("double")
+    train = contact_training_rows(pa, hy).withColumn("is_hard", label)
+    test = frame.filter(F.col("game_year") == hy).withColumn("is_hard", label)
     model = _contact_stages("is_hard", False, seed).fit(train)
     if model_dir is not None:
         model.write().overwrite().save(model_dir)

@@ -390,12 +390,14 @@ def _split_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred, _ = M.outcome_probability_model(_split_training(spark, data_dir), os.path.join(run_dir(spark, "models"), "outcome"))
+    split = _split_training(spark, data_dir)
+    pred, _ = M.outcome_probability_model(split, os.path.join(run_dir(spark, "models"), "outcome"), current=inputs.current(spark, data_dir))
     return pred
 
 
 def outcome_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, models = M.outcome_probability_model(_split_training(spark, data_dir), os.path.join(run_dir(spark, "models"), "outcome"))
+    split = _split_training(spark, data_dir)
+    _, models = M.outcome_probability_model(split, os.path.join(run_dir(spark, "models"), "outcome"), current=inputs.current(spark, data_dir))
     return M.feature_importances(spark, models)
 
 
