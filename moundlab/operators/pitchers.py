@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import mean_of, r2, r3, r3_mean, r3_std, share_equal, weighted_mean_exact
+from moundlab.functions.exprs import r2, r3, r3_mean, r3_std, share_equal, weighted_mean_exact
 
 PITCH_TYPE_KEYS = ("pitcher", "player_name", "pitch_type", "pitch_name")
 
@@ -170,20 +170,23 @@ def pitcher_side_splits(pa: DataFrame) -> DataFrame:
     return pa.filter(F.col("stand").isNotNull()).groupBy("pitcher", "stand").agg(*_split_measures("pitches", "woba_against", "zone_rate"))
 
 
+def pitch_sequence_effects(enriched: DataFrame) -> DataFrame:
+    """How each pitch type fares right after each previous pitch type in the same PA.
+
+    Input is every current pitch with result flags and the previous pitch. One
+    row per (prev_pitch_type, pitch_type), both known: pitch count and rounded
+    whiff, called-strike, in-zone and chase rates.
+    """
+    rows = enriched.filter(F.col("prev_pitch_type").isNotNull() & F.col("pitch_type").isNotNull())
+    return rows.groupBy("prev_pitch_type", "pitch_type").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        r3_mean("is_whiff").alias("whiff_rate"),
+        r3_mean("is_called_strike").alias("called_strike_rate"),
+        r3_mean("in_zone").alias("zone_rate"),
+        r3_mean("is_chase").alias("chase_rate"),
+    )
+
+
 def batter_split_measures():
     return _split_measures("pitches_seen", "woba", "zone_rate_seen")
 
-
-__all__ = [
-    "PITCH_TYPE_KEYS",
-    "mean_of",
-    "pitch_usage_share",
-    "pitcher_by_pitch_type",
-    "pitcher_count_splits",
-    "pitcher_overall_summary",
-    "pitcher_scores",
-    "pitcher_side_splits",
-    "pitcher_totals",
-    "pitcher_weighted_scores",
-    "season_pitcher_profiles",
-]

@@ -62,6 +62,14 @@ def batter_swing_contact_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return pa.select(*KEY, *cols, "swung_at", "swung_and_missed", "made_contact")
 
 
+def pitch_level_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.enrich_pitches(inputs.current(spark, data_dir))
+
+
+def pitch_sequence_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pitch_sequence_effects(FT.enrich_pitches(inputs.current(spark, data_dir)))
+
+
 # Pitcher profiles.
 
 

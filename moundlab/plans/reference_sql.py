@@ -614,7 +614,27 @@ SELECT game_year, count(*) AS rows, CAST(sum(y) AS BIGINT) AS positives,
 FROM r GROUP BY game_year"""
 
 
+BATTER_OVERALL_SUMMARY_SQL = _with(*_BO_CTES) + "\nSELECT * FROM bo"
+
+_PREV = """prev AS (
+  SELECT *,
+    lag(pitch_type) OVER w AS prev_pitch_type,
+    lag(description) OVER w AS prev_pitch_result,
+    CASE WHEN lag(pitch_number) OVER w IS NULL THEN NULL ELSE coalesce(lag(description) OVER w IN ('called_strike','swinging_strike','foul'), false) END AS prev_strike
+  FROM flagged WINDOW w AS (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number)
+)"""
+
+PITCH_LEVEL_ENHANCED_SQL = _with(_PREV) + "\nSELECT * FROM prev"
+
+PITCH_SEQUENCE_EFFECTS_SQL = _with(_PREV) + f"""
+SELECT prev_pitch_type, pitch_type, count(*) AS pitches, {_m("is_whiff")} AS whiff_rate, {_m("is_called_strike")} AS called_strike_rate,
+  {_m("in_zone")} AS zone_rate, {_m("is_chase")} AS chase_rate
+FROM prev WHERE prev_pitch_type IS NOT NULL AND pitch_type IS NOT NULL GROUP BY prev_pitch_type, pitch_type"""
+
 ORACLES: dict[str, str] = {
+    "batter_overall_summary": BATTER_OVERALL_SUMMARY_SQL,
+    "pitch_level_enhanced": PITCH_LEVEL_ENHANCED_SQL,
+    "pitch_sequence_effects": PITCH_SEQUENCE_EFFECTS_SQL,
     "pa_endings": PA_ENDINGS_SQL,
     "pitch_result_flags": PITCH_RESULT_FLAGS_SQL,
     "count_base_state": COUNT_BASE_STATE_SQL,
