@@ -34,22 +34,6 @@ def current_pitches(pitches: DataFrame, nan_as_null: bool = True) -> DataFrame:
     return nan_to_null(cur) if nan_as_null else cur
 
 
-def pitch_versions(pitches: DataFrame) -> DataFrame:
-    """The winning row of every pitch key with the number of pulls that landed it.
-
-    One hash aggregation per key: ``max_by`` over the ordering struct picks the
-    latest version, and the distinct pull count rides in the same pass.
-    """
-    order = F.struct("pulled_at", "source_file")
-    value_cols = [c for c in pitches.columns if c not in PITCH_KEY]
-    winner = F.max_by(F.struct(*value_cols), order)
-    return (
-        pitches.groupBy(*PITCH_KEY)
-        .agg(winner.alias("_w"), F.count_distinct("source_file").alias("versions"))
-        .select(*PITCH_KEY, "_w.*", "versions")
-    )
-
-
 def current_games(games: DataFrame) -> DataFrame:
     """One row per game: the latest reported state, with its number of distinct reports."""
     latest = latest_per_key(games, key=("game_pk",), order=(F.col("updated_at").desc(),))
