@@ -9,12 +9,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-# Picking the current version of a pitch is a row_number() = 1 window. Spark
-# would add a partial group limit that sorts every map partition before the
-# shuffle; with few repeated keys it removes almost no rows, so it is turned off.
-WINDOW_GROUP_LIMIT_THRESHOLD = -1
-
-
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "moundlab") -> SparkSession:
     """A local session configured like the cluster jobs expect: AQE on, UI off, UTC."""
     return (
@@ -27,7 +21,6 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT_THRESHOLD))
         .getOrCreate()
     )
 

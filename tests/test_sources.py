@@ -88,6 +88,15 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark):
         assert [tuple(r) for r in df.select(*cols).orderBy("pitch_number").collect()] == expected
 
 
+def test_upsert_of_a_hot_key_keeps_one_row_and_distinct_pulls(spark):
+    _, fix, _ = _pulls(spark)
+    copies = pitches(spark, [{"pitch_number": 1, "source_file": "p1", "pulled_at": T1, "pitch_type": "FF"}] * 256)
+    merged = LA.merge_pitch_versions(None, copies.unionByName(fix))
+    again = LA.merge_pitch_versions(merged, copies)
+    for df in (merged, again):
+        assert [tuple(r) for r in df.select("pitch_number", "source_file", "pitch_type", "pulls").collect()] == [(1, "fix", "SL", ["fix", "p1"])]
+
+
 def test_game_status_latest_wins_and_reapplying_changes_nothing(spark):
     schema = "game_pk long, game_date date, game_year long, game_type string, home_team string, away_team string, venue_name string, game_number long, day_night string, status string, updated_at timestamp"
     feed = spark.createDataFrame(
