@@ -403,28 +403,37 @@ def classification_metrics(pa: DataFrame, score: str = "estimated_ba_using_speed
 
     AUC is the Mann-Whitney statistic with ties counting half, computed from
     per-(season, score) counts and a running sum over distinct scores, so the
-    work per season is bounded by its distinct score values.
+    work per season is bounded by its distinct score values. The other metrics
+    are sums over the same counts, so the rows are read and shuffled once.
     """
     rows = pa.filter(F.col(score).isNotNull()).select("game_year", F.col(score).alias("s"), _hit_label().alias("y"))
     yv = F.col("y").cast("double")
-    pred = F.col("s") >= threshold
-    basic = rows.groupBy("game_year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(yv).cast("long").alias("positives"),
-        F.avg((pred == F.col("y")).cast("double")).alias("accuracy"),
-        F.sum((pred & F.col("y")).cast("long")).alias("_tp"),
-        F.sum(pred.cast("long")).alias("_pp"),
-        F.avg(F.pow(F.col("s") - yv, 2)).alias("brier"),
+    by_score = rows.groupBy("game_year", "s").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(yv).alias("pos"), F.sum(F.lit(1.0) - yv).alias("neg")
     )
-    by_score = rows.groupBy("game_year", "s").agg(F.sum(yv).alias("pos"), F.sum(F.lit(1.0) - yv).alias("neg"))
     w = Window.partitionBy("game_year").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    auc = ranked.groupBy("game_year").agg(
+    pred = F.col("s") >= threshold
+    labelled = F.col("pos") + F.col("neg")
+    out = ranked.groupBy("game_year").agg(
+        F.sum("cnt").alias("rows"),
+        F.sum(labelled).alias("_labelled"),
+        F.sum("pos").cast("long").alias("positives"),
+        F.sum(F.when(pred, F.col("pos")).otherwise(F.col("neg"))).alias("_correct"),
+        F.sum(F.when(pred, F.col("pos"))).cast("long").alias("_tp"),
+        F.sum(F.when(pred, F.col("cnt"))).alias("_pp"),
+        F.sum(F.col("pos") * F.pow(F.col("s") - 1.0, 2) + F.col("neg") * F.pow(F.col("s"), 2)).alias("_sq"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
+    ).withColumns(
+        {
+            "accuracy": F.try_divide(F.col("_correct"), F.col("_labelled")),
+            "brier": F.try_divide(F.col("_sq"), F.col("_labelled")),
+            "_tp": F.coalesce(F.col("_tp"), F.lit(0).cast("long")),
+            "_pp": F.coalesce(F.col("_pp"), F.lit(0).cast("long")),
+        }
     )
-    out = basic.join(auc, "game_year")
     return out.select(
         "game_year",
         "rows",

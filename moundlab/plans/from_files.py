@@ -166,15 +166,15 @@ def top_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.velocity_matrix(pitcher_by_pitch_type(spark, data_dir))
+    return R.velocity_matrix(inputs.stored(pitcher_by_pitch_type(spark, data_dir)))
 
 
 def stuff_vs_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stuff_vs_command(pitcher_overall_summary(spark, data_dir))
+    return R.stuff_vs_command(inputs.stored(pitcher_overall_summary(spark, data_dir)))
 
 
 def arsenal_profile(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
-    by_type = pitcher_by_pitch_type(spark, data_dir)
+    by_type = inputs.stored(pitcher_by_pitch_type(spark, data_dir))
     if pattern is None:
         pattern = R.default_arsenal_pattern(by_type) or "(?!)"
     return R.arsenal_profile(by_type, pattern)
@@ -189,11 +189,11 @@ def contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discipline_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.discipline_profiles(batter_overall_summary(spark, data_dir))
+    return R.discipline_profiles(inputs.stored(batter_overall_summary(spark, data_dir)))
 
 
 def power_vs_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.power_vs_contact(batter_overall_summary(spark, data_dir))
+    return R.power_vs_contact(inputs.stored(batter_overall_summary(spark, data_dir)))
 
 
 def platoon_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +213,11 @@ def count_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_vs_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.velocity_vs_contact(pitcher_overall_summary(spark, data_dir), batter_overall_summary(spark, data_dir))
+    return R.velocity_vs_contact(inputs.stored(pitcher_overall_summary(spark, data_dir)), inputs.stored(batter_overall_summary(spark, data_dir)))
 
 
 def pressure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.pressure_trends(pitcher_overall_summary(spark, data_dir), batter_overall_summary(spark, data_dir))
+    return R.pressure_trends(inputs.stored(pitcher_overall_summary(spark, data_dir)), inputs.stored(batter_overall_summary(spark, data_dir)))
 
 
 def velocity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,16 +234,16 @@ def _first_name(df: DataFrame, id_col: str, name_col: str) -> str:
 
 
 def matchup(spark: SparkSession, data_dir: str, pitcher_name: str | None = None, batter_name: str | None = None) -> DataFrame:
-    po = pitcher_overall_summary(spark, data_dir)
-    bo = batter_overall_summary(spark, data_dir)
+    po = inputs.stored(pitcher_overall_summary(spark, data_dir))
+    bo = inputs.stored(batter_overall_summary(spark, data_dir))
     pitcher_name = pitcher_name or _first_name(po, "pitcher", "player_name")
     batter_name = batter_name or _first_name(bo, "batter", "formatted_name")
     return MU.matchup(po, bo, pitcher_name, batter_name)
 
 
 def pitch_type_matchup(spark: SparkSession, data_dir: str, pitcher_name: str | None = None, batter_name: str | None = None, pitch: str | None = None) -> DataFrame:
-    pt = pitcher_by_pitch_type(spark, data_dir)
-    bt = batter_by_pitch_type(spark, data_dir)
+    pt = inputs.stored(pitcher_by_pitch_type(spark, data_dir))
+    bt = inputs.stored(batter_by_pitch_type(spark, data_dir))
     pitcher_name = pitcher_name or _first_name(pt, "pitcher", "player_name")
     batter_name = batter_name or _first_name(bt, "batter", "formatted_name")
     return MU.pitch_type_matchup(pt, bt, pitcher_name, batter_name, pitch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moundlab.operators.features import batter_inputs, pitcher_inputs
+from moundlab.session import shared_dir
 from moundlab.sources.current import current_pitches
 from moundlab.sources.readers import read_games, read_pitches, read_players, table_path
 
@@ -32,3 +33,16 @@ def pitcher_pa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batter_pa(spark: SparkSession, data_dir: str) -> DataFrame:
     return batter_inputs(current(spark, data_dir))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed into the session's shared folder.
+
+    Reports read a profile table several times (joins, unions, a default
+    parameter taken from it). A profile is an aggregate, small next to the
+    pitches, so storing it once means each read scans the stored rows instead
+    of recomputing the current pitch versions. The checkpoint is reliable: a
+    lost executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
