@@ -86,7 +86,7 @@ def pitcher_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pitcher_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.pitcher_overall_summary(inputs.pitcher_pa(spark, data_dir))
+    return P.pitcher_overall_summary(inputs.stored(inputs.pitcher_pa(spark, data_dir)))
 
 
 def season_pitcher_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def batter_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batter_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.batter_overall_summary(inputs.batter_pa(spark, data_dir), inputs.players(spark, data_dir))
+    return B.batter_overall_summary(inputs.stored(inputs.batter_pa(spark, data_dir)), inputs.players(spark, data_dir))
 
 
 def batter_preview(spark: SparkSession, data_dir: str) -> DataFrame:

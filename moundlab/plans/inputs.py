@@ -38,11 +38,12 @@ def batter_pa(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and checkpointed into the session's shared folder.
 
-    Reports read a profile table several times (joins, unions, a default
-    parameter taken from it). A profile is an aggregate, small next to the
-    pitches, so storing it once means each read scans the stored rows instead
-    of recomputing the current pitch versions. The checkpoint is reliable: a
-    lost executor does not lose it.
+    For an input that a plan reads more than once: a summary aggregates the
+    same plate-appearance rows per pitch type and overall, and reports read a
+    profile in several joins and unions. Without it Spark plans each read from
+    the raw pulls, repeating the current-version shuffle; with it each read
+    scans the stored rows. The checkpoint is reliable, so a lost executor does
+    not lose it.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
