@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundlab.llm import attribution, chunks, mixing, passages, quality, warc
+from moundlab.llm import attribution, chunks, jaccard, mixing, neighbours, passages, quality, warc
 from moundlab.llm.store import Workspace
 from moundlab.llm.tokenizer import tokenizer_path
 from moundlab.sources.readers import table_path
@@ -56,3 +56,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(_table(spark, folder, "pages"), archives, date=datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     records = warc.read_archives(spark, archives)
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that every document belongs to, by three-word shingles at 90%."""
+    return jaccard.similar_components(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding within its label at cosine 0.93; one vector of each group is kept."""
+    linked = neighbours.linked_vectors(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
