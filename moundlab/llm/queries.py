@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundlab.llm import attribution, chunks, jaccard, mixing, neighbours, passages, quality, warc
+from moundlab.llm import attribution, chunks, jaccard, mixing, neighbours, passages, personal, quality, warc
 from moundlab.llm.store import Workspace
 from moundlab.llm.tokenizer import tokenizer_path
 from moundlab.sources.readers import table_path
@@ -67,3 +67,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding within its label at cosine 0.93; one vector of each group is kept."""
     linked = neighbours.linked_vectors(_table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict matches, and all spans to redact."""
+    found = personal.find_spans(_table(spark, folder, "documents"), carry=["doc_id"])
+    kinds = found.select("*", F.transform("base", lambda s: s["kind"]).alias("kinds"))
+    counts = [(F.size("kinds") - F.size(F.array_remove("kinds", i))).cast("long").alias(f"n_{k}") for i, k in enumerate(personal.KINDS)]
+    return kinds.select("doc.doc_id", *counts, F.sha2(personal.span_list("base"), 256).alias("base_sha256"), personal.span_list("spans").alias("spans"))
