@@ -45,14 +45,15 @@ def duplicate_pitch_keys(pitches: DataFrame) -> DataFrame:
     """Pitch keys landed more than once, how many pulls landed them, and whether values disagree.
 
     Every row's values outside the key, the pull name and the pull time are
-    reduced to a 64-bit hash (NaN hashes as NaN, -0.0 as 0.0), and a key's rows
+    reduced to a 64-bit hash (NaN hashes as NaN, -0.0 as 0.0; which values are null
+    counts too, as a null adds nothing to the hash itself), and a key's rows
     differ when the hash has more than one value. The aggregation is a hash
     aggregation with map-side partial results.
     """
     skip = set(PITCH_KEY) | {"source_file", "pulled_at"}
     dtypes = dict(pitches.dtypes)
     content = [_normalised(c, dtypes[c]) for c in pitches.columns if c not in skip]
-    h = F.xxhash64(*content)
+    h = F.xxhash64(*content, *[c.isNull() for c in content])
     agg = pitches.groupBy(*PITCH_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("versions"),

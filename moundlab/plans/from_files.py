@@ -340,7 +340,7 @@ def _build_six(spark: SparkSession, data_dir: str) -> str:
 
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _build_six(spark, data_dir)
-    return J.run_reports(load_tables(spark, out))
+    return J.run_reports(load_tables(spark, out), os.path.join(out, "reports"))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,17 +26,16 @@ def top_pitchers(by_type: DataFrame, n: int = 20) -> DataFrame:
 def velocity_matrix(by_type: DataFrame, top_n: int = 20) -> DataFrame:
     """Mean velocity by pitch name for the busiest pitcher names; 0.0 where a name lacks a pitch.
 
-    The grid is a pivot over the pitch names thrown by those pitchers, made long
-    again with ``unpivot``.
+    The grid has a row for every one of those pitchers and every pitch name that any
+    of them throws. Pitch names stay values, so they may differ in case only.
     """
     top = top_pitchers(by_type, top_n).select("player_name")
     rows = by_type.join(top, "player_name", "left_semi")
-    wide = rows.groupBy("player_name").pivot("pitch_name").agg(mean_of("release_speed_mean"))
-    names = [c for c in wide.columns if c != "player_name"]
-    if not names:
-        return rows.select("player_name", "pitch_name", F.col("release_speed_mean").alias("avg_velocity")).limit(0)
-    long = wide.unpivot(["player_name"], [F.col(f"`{c}`") for c in names], "pitch_name", "avg_velocity")
-    return long.select("player_name", "pitch_name", F.coalesce(F.col("avg_velocity"), F.lit(0.0)).alias("avg_velocity"))
+    means = rows.filter(F.col("pitch_name").isNotNull()).groupBy("player_name", "pitch_name").agg(mean_of("release_speed_mean").alias("mean"))
+    thrown = means.withColumn("names", F.collect_set("pitch_name").over(Window.partitionBy()))
+    by_name = thrown.groupBy("player_name").agg(F.first("names").alias("names"), F.map_from_entries(F.collect_list(F.struct("pitch_name", "mean"))).alias("means"))
+    grid = by_name.select("player_name", "means", F.explode("names").alias("pitch_name"))
+    return grid.select("player_name", "pitch_name", F.coalesce(F.col("means")[F.col("pitch_name")], F.lit(0.0)).alias("avg_velocity"))
 
 
 STUFF_COMMAND_QUADRANTS = ("Elite Stuff+Command", "Stuff No Command", "Command No Stuff", "Neither")

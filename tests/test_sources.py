@@ -152,3 +152,14 @@ def test_orphan_games(spark):
     games = spark.createDataFrame([(1, None, 2024, "R", "A", "B", "P", 1, "D", "Final", T1), (9, None, 2024, "R", "A", "B", "P", 1, "D", "Cancelled", T1)], schema)
     p = pitches(spark, [{"game_pk": 1}, {"game_pk": 5}, {"game_pk": 5, "pitch_number": 9}])
     assert sorted(tuple(r) for r in C.orphan_pitch_games(p, games).collect()) == [(5, "pitches_only", 2), (9, "games_only", 1)]
+
+
+def test_landed_season_is_a_long(spark, scratch):
+    landed = LA.land_date_range(_days(spark), "2024-05-01", "2024-05-31", os.path.join(scratch, "landed"))
+    assert dict(landed.dtypes)["season"] == "bigint"
+
+
+def test_a_value_moved_to_another_column_is_a_difference(spark):
+    rows = pitches(spark, [{"pitch_number": 1, "on_1b": 7}, {"pitch_number": 1, "on_2b": 7}, {"pitch_number": 2}, {"pitch_number": 2}])
+    got = {r["pitch_number"]: r["differing"] for r in C.duplicate_pitch_keys(rows).collect()}
+    assert got == {1: True, 2: False}
