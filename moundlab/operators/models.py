@@ -354,10 +354,15 @@ def contact_training_rows(pa: DataFrame, hy: Column) -> DataFrame:
     return _feature_frame(rows.join(prof, [*keys, "game_year"], "left"), PITCH_FEATURES + ("batter_type_exit_velocity",))
 
 
-def _contact_stages(label: str, regression: bool, seed: int):
+def _type_bins(pa: DataFrame) -> int:
+    """Bins for the forests: at least one per pitch type, one more for unseen types, and Spark's default of 32 or more."""
+    return max(32, pa.agg(F.count_distinct("pitch_type")).first()[0] + 1)
+
+
+def _contact_stages(label: str, regression: bool, seed: int, bins: int):
     feats = list(PITCH_FEATURES) + ["batter_type_exit_velocity"]
     imputed = [f"{f}__f" for f in feats]
-    common = dict(featuresCol="features", labelCol=label, numTrees=40, maxDepth=5, minInstancesPerNode=50, subsamplingRate=0.8, seed=seed)
+    common = dict(featuresCol="features", labelCol=label, numTrees=40, maxDepth=5, minInstancesPerNode=50, subsamplingRate=0.8, maxBins=bins, seed=seed)
     model = RandomForestRegressor(**common, predictionCol="prediction") if regression else RandomForestClassifier(**common, probabilityCol="prob")
     return Pipeline(
         stages=[
@@ -374,7 +379,7 @@ def exit_velocity_model(pa: DataFrame, holdout_year=None, model_dir: str | None
     frame, hy = contact_frame(pa, holdout_year)
     train = contact_training_rows(pa, hy)
     test = frame.filter(F.col("game_year") == hy)
-    model = _contact_stages("launch_speed", True, seed).fit(train)
+    model = _contact_stages("launch_speed", True, seed, _type_bins(pa)).fit(train)
     if model_dir is not None:
         model.write().overwrite().save(model_dir)
     pred = model.transform(test).select("game_pk", "at_bat_number", "pitch_number", F.col("prediction").alias("predicted_launch_speed"))
@@ -387,7 +392,7 @@ def hard_contact_model(pa: DataFrame, holdout_year=None, model_dir: str | None =
     label = (F.col("launch_speed") >= hard_speed).cast("double")
     train = contact_training_rows(pa, hy).withColumn("is_hard", label)
     test = frame.filter(F.col("game_year") == hy).withColumn("is_hard", label)
-    model = _contact_stages("is_hard", False, seed).fit(train)
+    model = _contact_stages("is_hard", False, seed, _type_bins(pa)).fit(train)
     if model_dir is not None:
         model.write().overwrite().save(model_dir)
     pred = model.transform(test).select("game_pk", "at_bat_number", "pitch_number", vector_to_array("prob")[1].alias("p_hard"))

@@ -98,3 +98,10 @@ def test_auc_counts_ties_as_half(spark):
     row = M.classification_metrics(pa).first()
     assert row["roc_auc"] == (1 + 1 + 1 + 0.5) / 4
     assert (row["rows"], row["positives"], row["precision"], row["recall"]) == (4, 2, 2 / 3, 1.0)
+
+
+def test_contact_forest_fits_more_pitch_types_than_the_default_bins(spark):
+    features = [*M.PITCH_FEATURES, "batter_type_exit_velocity"]
+    rows = spark.range(400).select((F.col("id") % 40).cast("string").alias("pitch_type"), (F.col("id") % 40 + 60.0).alias("launch_speed"), *[(F.col("id") % 7).cast("double").alias(c) for c in features])
+    fitted = M._contact_stages("launch_speed", True, 7, M._type_bins(rows)).fit(rows)
+    assert fitted.transform(rows).where("prediction is not null").count() == 400
