@@ -25,7 +25,7 @@ from moundlab.llm.store import Workspace
 
 NGRAM = 3
 PERCENT = 90
-GROUPS = 16
+GROUPS = 64
 _CELLS = 256
 _RANDOM = np.random.RandomState(71)
 _BYTE = _RANDOM.randint(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
