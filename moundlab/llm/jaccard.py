@@ -1,9 +1,11 @@
 """Joining documents whose word n-gram sets overlap, by an index of group counts.
 
 The n-grams of a document are hashed into groups, and the group counts are its
-point. Two sets that differ in at most d n-grams have points at most d apart, so
+point. Two sets that differ in at most d n-grams have counts at most d apart, so
 when the groups are dealt into d + 1 parts, at least one part has equal counts in
 both: these parts are the entries of the index, and d follows from the size band.
+A point keeps one bit per group, set when the group has an n-gram, and a single
+count of the n-grams beyond the first of their groups.
 Documents that share an entry are compared with the best connected one among them.
 What is left is a two-level tree: boxes around the points of each component in an
 entry, then the points. The sum of coordinate minima bounds the overlap of two boxes
@@ -25,7 +27,9 @@ from moundlab.llm.store import Workspace
 
 NGRAM = 3
 PERCENT = 90
-GROUPS = 64
+GROUPS = 2048
+_WORDS = [f"w{i}" for i in range(GROUPS // 64)]
+_POINT = ["n", "rest", *_WORDS]
 _CELLS = 256
 _RANDOM = np.random.RandomState(71)
 _BYTE = _RANDOM.randint(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,7 +111,7 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, n, whole, point, entries) per row: set size, a hash of the set, its group counts and its index entries."""
+    """(id, n, whole, point, rest, entries) per row: set size, a hash of the set, its point and its index entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, limits = Shingler(n), bands(percent)
@@ -116,14 +120,18 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 part = batch.slice(at, 1000)
                 sets = [shingle(t) for t in part.column("text").to_pylist()]
                 whole = np.array([_mix(s * np.uint64(3)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
-                points = [np.bincount((s >> np.uint64(50)).astype(np.intp) % GROUPS, minlength=GROUPS) for s in sets]
+                filled = np.zeros((len(sets), GROUPS), dtype=bool)
+                for i, s in enumerate(sets):
+                    filled[i, (s >> np.uint64(50)).astype(np.intp) % GROUPS] = True
+                size = np.array([len(s) for s in sets], dtype=np.int64)
+                points = np.packbits(filled, axis=1, bitorder="little").view(np.int64)
                 found = [entries(s, limits, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), _lists(points, pa.int32()), _lists(found, pa.int64())],
-                    ["id", "n", "whole", "point", "entries"],
+                    [part.column("id"), pa.array(size), pa.array(whole), _lists(list(points), pa.int64()), pa.array(size - filled.sum(axis=1)), _lists(found, pa.int64())],
+                    ["id", "n", "whole", "point", "rest", "entries"],
                 )
 
-    return docs.mapInArrow(run, "id bigint, n bigint, whole bigint, point array<int>, entries array<bigint>")
+    return docs.mapInArrow(run, "id bigint, n bigint, whole bigint, point array<bigint>, rest bigint, entries array<bigint>")
 
 
 def _grams(docs: DataFrame, n: int) -> DataFrame:
@@ -139,10 +147,20 @@ def _grams(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, grams array<bigint>")
 
 
-def _may_overlap(a: str, b: str, percent: int, least_a: str, least_b: str) -> Column:
-    """Whether the summed coordinate minima of two points or boxes allow the overlap that similar sets of these sizes need."""
-    minima = reduce(lambda x, y: x + y, [F.least(F.get(a, F.lit(g)), F.get(b, F.lit(g))) for g in range(GROUPS)])
-    return (100 + percent) * minima >= percent * (F.col(least_a) + F.col(least_b))
+def _side(df: DataFrame, side: str) -> DataFrame:
+    """``df`` with its point's columns named for one side of a pair, and declared free of nulls so that comparing them stays short."""
+    return df.select(*[F.coalesce(c, F.lit(0)).alias(f"{c}_{side}") if c in _POINT else F.col(c) for c in df.columns])
+
+
+def _may_overlap(percent: int) -> Column:
+    """Whether the summed coordinate minima of sides a and b, points or boxes, allow the overlap that similar sets of these sizes need."""
+    minima = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{w}_a").bitwiseAND(F.col(f"{w}_b"))) for w in _WORDS]) + F.least("rest_a", "rest_b")
+    return (100 + percent) * minima >= percent * (F.col("n_a") + F.col("n_b"))
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to all shuffle partitions: few bytes, but many pairs to compare."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -157,14 +175,16 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     ws = Workspace(docs.sparkSession, "jaccard")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sets = ws.store(_sets(rows, n, percent), "sets")
-    classes = ws.store(sets.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("rep"), F.min_by("point", "id").alias("point"), F.count("*").alias("copies")), "classes")
+    words = [F.get("point", F.lit(i)).alias(w) for i, w in enumerate(_WORDS)]
+    equal = sets.where("n > 0").select("id", "n", "whole", "rest", *words).groupBy("n", "whole")
+    classes = ws.store(equal.agg(F.min("id").alias("rep"), *[F.min(c).alias(c) for c in _POINT[1:]]), "classes")
 
     index = sets.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", F.explode("entries").alias("entry"))
     shared = ws.store(index.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1").select("entry"), "shared")
     members = ws.store(index.join(shared, "entry").select("entry", "id"), "members")
     weights = members.groupBy("id").agg(F.count("*").alias("weight"))
     centres = members.join(weights, "id").groupBy("entry").agg(F.max(F.struct("weight", "id")).getField("id").alias("centre"))
-    points = classes.select(F.col("rep").alias("id"), "n", "point")
+    points = classes.select(F.col("rep").alias("id"), *_POINT)
     stars = members.join(ws.store(centres, "centres"), "entry").where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
     grams = ws.store(_grams(rows.join(ws.store(members.select("id").distinct(), "compared"), "id", "left_semi"), n), "grams")
@@ -174,17 +194,15 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     placed = ws.store(members.join(label, F.col("id") == F.col("node"), "left").select("entry", "id", F.coalesce("component", "id").alias("c")), "placed")
     open_entries = placed.groupBy("entry").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("entry")
     left = ws.store(placed.join(ws.store(open_entries, "open"), "entry").join(points, "id"), "left")
-    boxes = ws.store(left.groupBy("entry", "c").agg(F.min("n").alias("n"), *[F.max(F.get("point", F.lit(g))).alias(f"g{g}") for g in range(GROUPS)]).select("entry", "c", "n", F.array(*[f"g{g}" for g in range(GROUPS)]).alias("box")), "boxes")
-    other = boxes.toDF("entry", "c2", "n2", "box2")
-    near = boxes.join(other, "entry").where((F.col("c") < F.col("c2")) & _may_overlap("box", "box2", percent, "n", "n2")).select("entry", "c", "c2")
-    pairs = (
-        ws.store(near, "near")
-        .join(left.select("entry", "c", F.col("id").alias("a"), F.col("n").alias("na"), F.col("point").alias("pa")), ["entry", "c"])
-        .join(left.select("entry", F.col("c").alias("c2"), F.col("id").alias("b"), F.col("n").alias("nb"), F.col("point").alias("pb")), ["entry", "c2"])
-        .where(_may_overlap("pa", "pb", percent, "na", "nb"))
-        .select("a", "b")
-        .distinct()
-    )
+    largest = [F.max("rest").alias("rest"), *[F.bit_or(w).alias(w) for w in _WORDS]]
+    sides = left.groupBy("entry", "c").agg(F.struct(F.count("*"), "c").alias("place"), F.min("n").alias("n"), *largest)
+    boxes = ws.store(sides, "boxes")
+    near = _spread(_side(boxes.withColumnRenamed("place", "place2").withColumnRenamed("c", "c2"), "b"), "entry").join(_side(boxes, "a"), "entry")
+    near = ws.store(near.where((F.col("place") < F.col("place2")) & _may_overlap(percent)).select("entry", "c", "c2"), "near")
+    # The smaller component of a pair comes first, so that only pairs within the bound become rows.
+    one = near.join(_side(left.withColumnRenamed("id", "a"), "a"), ["entry", "c"]).drop("c")
+    both = _spread(one, "entry", "c2").join(_side(left.withColumnsRenamed({"id": "b", "c": "c2"}), "b"), ["entry", "c2"])
+    pairs = both.where(_may_overlap(percent)).select("a", "b").distinct()
     more = ws.store(_verified(pairs, grams, percent), "links")
     if not more.isEmpty():
         label = components(links.union(more))
@@ -196,8 +214,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
 
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs whose points allow enough overlap."""
-    a, b = points.toDF("a", "na", "pa"), points.toDF("b", "nb", "pb")
-    return pairs.join(a, "a").join(b, "b").where(_may_overlap("pa", "pb", percent, "na", "nb")).select("a", "b")
+    a, b = (_side(points.withColumnRenamed("id", s), s) for s in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_may_overlap(percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
