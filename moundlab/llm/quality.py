@@ -4,8 +4,8 @@ Every document is measured with SQL functions over its whole text. Rule failures
 are then summed by host, and each host's failure rate is shrunk towards the rate
 of all hosts with a beta prior fitted to the hosts themselves, so a host with a
 handful of documents is not judged on luck. A host whose shrunk rate passes
-``max_host_failure`` takes all its documents with it; every other document stands
-on its own base rules.
+``max_host_failure`` takes all its documents with it; every other document is kept
+if it fails no rule itself.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def base_failed(m: Column) -> Column:
 
 
 def any_failed(m: Column) -> Column:
-    """The base rules, many symbols per word, or mostly duplicate lines: what a host is judged by."""
+    """The base rules, many symbols per word, or mostly duplicate lines: what rejects a document and counts against its host."""
     return base_failed(m) | (m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"]) | (m["n_dup_lines"] > MAX_DUPLICATE_LINES * m["n_lines"])
 
 
@@ -118,23 +118,23 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", host: str
     """Measures and verdict of every row of ``docs``: id, measures, base_failed, host_kept, kept.
 
     Only the id, text and host columns are read, so other columns cannot clash.
-    Rows with a null host have no host verdict and stand on the base rules. A
+    Rows with a null host have no host verdict and stand on their own measures. A
     repeated row gets the same verdict each time; an empty table gives no rows.
     """
     ws = Workspace(docs.sparkSession, "quality")
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(host).alias("source"))
     measured = ws.store(measure(narrow).select("doc.id", "doc.source", "measures"), "measures")
     verdicts = ws.store(host_verdicts(measured), "hosts")
-    failed = base_failed(F.col("measures"))
+    m = F.col("measures")
     joined = measured.join(verdicts.select("host", "host_kept"), F.col("source") == F.col("host"), "left")
     host_kept = F.coalesce("host_kept", F.lit(True))
-    return joined.select(F.col("id").alias(id_col), "measures", failed.alias("base_failed"), host_kept.alias("host_kept"), (~failed & host_kept).alias("kept"))
+    return joined.select(F.col("id").alias(id_col), "measures", base_failed(m).alias("base_failed"), host_kept.alias("host_kept"), (~any_failed(m) & host_kept).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns only.
 
-    The base rules are applied to each row as it is read, and only the small table
+    All rules are applied to each row as it is read, and only the small table
     of host verdicts is joined, so texts are not shuffled to meet their verdicts.
 
     A filter on the measures alone would be pushed below the steps that compute
@@ -144,5 +144,5 @@ def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> Data
     ws = Workspace(docs.sparkSession, "quality")
     measured = ws.store(measure(docs.select(F.col(text).alias("text"), F.col(host).alias("source"))).select("doc.source", "measures"), "measures")
     bad = ws.store(host_verdicts(measured).where(~F.col("host_kept")).select("host"), "bad-hosts")
-    good = measure(docs, text).select("doc", "measures", F.monotonically_increasing_id().alias("row")).where(~base_failed(F.col("measures")) & (F.col("row") >= 0))
+    good = measure(docs, text).select("doc", "measures", F.monotonically_increasing_id().alias("row")).where(~any_failed(F.col("measures")) & (F.col("row") >= 0))
     return good.join(bad, F.col(f"doc.`{host}`") == F.col("host"), "left_anti").select("doc.*")

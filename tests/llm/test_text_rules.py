@@ -57,6 +57,17 @@ def test_a_host_of_mostly_poor_documents_goes_and_others_stay(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_symbols_and_duplicate_lines_reject_a_document_of_a_good_host(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, "host", f"{good} {i}") for i in range(20)]
+    rows += [(100, "host", good.replace(" ", "# ")), (101, "host", good + "\nyes" * 4), (102, None, good.replace(" ", "# "))]
+    docs = table(spark, rows)
+    judged = {r["doc_id"]: r for r in quality.judge(docs).collect()}
+    assert not any(r["base_failed"] for r in judged.values()) and all(r["host_kept"] for r in judged.values())
+    assert {i for i, r in judged.items() if r["kept"]} == set(range(20))
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(20))
+
+
 def shingles(text):
     w = WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
