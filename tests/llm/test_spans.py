@@ -84,6 +84,32 @@ def test_repeated_passages_go_and_the_earliest_stays(spark):
     assert left == body | {2: "Other start.\n An end.", 6: ""}
 
 
+def test_every_long_repeat_is_found_wherever_it_starts(spark):
+    rng = random.Random(8)
+    source = [f"w{i}{'.' if i % 17 == 16 else ''}" for i in range(400)]
+    texts = [" ".join(source), "x " * 70]
+    for i in range(40):
+        at, size = rng.randrange(300), rng.choice([29, 30, 31, 45, 90])
+        texts.append(" ".join([f"a{i}", f"b{i}", *source[at : at + size], f"c{i}"]))
+    words = [t.split() for t in texts]
+    seen, want = set(), []
+    for w in words:
+        covered = set()
+        for k in range(len(w) - 29):
+            if tuple(w[k : k + 30]) in seen:
+                covered |= set(range(k, k + 30))
+            seen.add(tuple(w[k : k + 30]))
+        want.append(covered)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in passages.repeated_passages(docs).collect()}
+    assert set(found) == {i for i, c in enumerate(want) if c} and 20 < len(found) < 41
+    for i, r in found.items():
+        low = len(texts[i][: r["start"]].split())
+        got = set(range(low, low + len(texts[i][r["start"] : r["end"]].split())))
+        assert got <= want[i] and len(got) == r["n_words"] and len(want[i] - got) <= 2 * passages.CHANCE
+        assert r["first_id"] == (1 if i == 1 else 0)
+
+
 def test_quotes_lead_to_their_originals(spark):
     rows = [
         ("c", 0, "user", "How do I sort?"),
