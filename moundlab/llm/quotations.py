@@ -2,7 +2,8 @@
 
 Each message is split into runs of lines of one quote level ("> > " is level two).
 Quoted runs are normalised and hashed, and joined to the earliest message of the
-conversation that says the same in its own words. The link of the outermost quotes
+conversation that says the same in its own words. A run that quotes only part of a
+message is found by its paragraphs and lines. The link of the outermost quotes
 is the message replied to; following these links by pointer jumping gives every
 message its first message and its depth, which order the conversation by replies.
 """
@@ -25,6 +26,11 @@ def _digest(text: Column) -> Column:
     return F.when(F.length(plain) > 0, F.xxhash64(plain))
 
 
+def _parts(text: Column) -> Column:
+    """Digests of the text as a whole, of its paragraphs and of its lines."""
+    return F.array_distinct(F.transform(F.concat(F.array(text), F.split(text, r"\n[\x20\t\r]*\n"), F.split(text, "\n")), _digest))
+
+
 def quote_runs(text: Column) -> Column:
     """array<struct<level, text>>: runs of lines of the same quote level, markers removed."""
     lines = F.transform(
@@ -61,7 +67,9 @@ def reply_order(messages: DataFrame, thread: str = "conv_id", turn: str = "turn"
     """One row per message: thread, turn, role, body, quotes, linked_quotes, reply_to, root, depth, formatted.
 
     ``body`` is the text without quotes. ``quotes`` counts quoted runs at any level
-    and ``linked_quotes`` those found in an earlier message. Sorting by thread, root,
+    and ``linked_quotes`` those found in an earlier message, as a whole or in part. A
+    message has said every part quoted from it, so of the messages that said the parts
+    first, the latest is the nearest to the original. Sorting by thread, root,
     depth and turn gives the conversation in reply order. A message without a known
     original starts its own branch. Null texts are empty; repeated rows repeat in the
     result; rows with a null turn are kept without links.
@@ -71,10 +79,12 @@ def reply_order(messages: DataFrame, thread: str = "conv_id", turn: str = "turn"
     own = F.transform(F.filter("runs", lambda r: r["level"] == 0), lambda r: r["text"])
     said = ws.store(rows.select("thread", "turn", "role", own.alias("own"), F.filter("runs", lambda r: r["level"] > 0).alias("quoted")).withColumn("body", F.btrim(F.array_join("own", "\n"), F.lit(" \n"))), "messages")
 
-    spoken = said.select("thread", "turn", F.explode(F.array_union(F.array(_digest(F.col("body"))), F.transform("own", _digest))).alias("digest"))
+    spoken = said.select("thread", "turn", F.explode(F.array_union(F.array(_digest(F.col("body"))), F.flatten(F.transform("own", _parts)))).alias("digest"))
     first = spoken.where("digest is not null and turn is not null").groupBy("thread", "digest").agg(F.min("turn").alias("source"))
-    quotes = said.select("thread", "turn", F.explode("quoted").alias("q")).select("thread", "turn", "q.level", _digest(F.col("q.text")).alias("digest")).distinct()
+    quotes = said.select("thread", "turn", F.explode("quoted").alias("q")).select("thread", "turn", "q.level", _digest(F.col("q.text")).alias("quote"), F.explode(_parts(F.col("q.text"))).alias("digest")).distinct()
     found = quotes.join(ws.store(first, "originals"), ["thread", "digest"]).where("source < turn")
+    whole = F.max(F.when(F.col("digest") == F.col("quote"), F.col("source")))
+    found = found.groupBy("thread", "turn", "level", "quote").agg(F.coalesce(whole, F.max("source")).alias("source"))
     links = ws.store(found.groupBy("thread", "turn").agg(F.count("*").alias("linked_quotes"), F.max(F.when(F.col("level") == 1, F.col("source"))).alias("parent")), "links")
     threads = _threads(ws, links.where("parent is not null"))
 

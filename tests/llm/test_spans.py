@@ -131,3 +131,16 @@ def test_quotes_lead_to_their_originals(spark):
         ("d", 0): ("", None, 0, 0, 0),
         ("d", None): ("x", None, None, 0, 0),
     }
+
+
+def test_quotes_of_single_lines_and_paragraphs_are_linked(spark):
+    # Made-up chat turns.
+    rows = [
+        ("c", 0, "user", "Hello.\nHow do I sort?"),
+        ("c", 1, "assistant", "Hello.\nUse order by.\n\nIt sorts all rows\nof the table."),
+        ("c", 2, "user", "> Use order by.\nThanks.\n> It sorts all rows of the table.\nGood."),
+        ("c", 3, "user", "> Hello.\n> Use order by.\nMe too."),
+        ("c", 4, "user", "> How do I sort?\nSame here."),
+    ]
+    got = quotations.reply_order(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert {r["turn"]: (r["reply_to"], r["linked_quotes"]) for r in got} == {0: (None, 0), 1: (None, 0), 2: (1, 2), 3: (1, 1), 4: (0, 1)}
