@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundlab.llm import attribution, chunks, jaccard, mixing, neighbours, passages, personal, quality, warc
+from moundlab.llm import attribution, chunks, interactions, jaccard, mixing, neighbours, passages, personal, quality, warc
 from moundlab.llm.store import Workspace
 from moundlab.llm.tokenizer import tokenizer_path
 from moundlab.sources.readers import table_path
@@ -75,3 +75,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = found.select("*", F.transform("base", lambda s: s["kind"]).alias("kinds"))
     counts = [(F.size("kinds") - F.size(F.array_remove("kinds", i))).cast("long").alias(f"n_{k}") for i, k in enumerate(personal.KINDS)]
     return kinds.select("doc.doc_id", *counts, F.sha2(personal.span_list("base"), 256).alias("base_sha256"), personal.span_list("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order they can run in."""
+    failures = interactions.text_failures(_table(spark, folder, "documents"))
+    return interactions.audit(interactions.with_labels(failures, _table(spark, folder, "labels"))).drop("filter")
