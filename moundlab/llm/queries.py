@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundlab.llm import attribution, chunks, interactions, jaccard, mixing, neighbours, passages, personal, quality, warc
+from moundlab.llm import attribution, chunks, classifier, interactions, jaccard, mixing, neighbours, passages, personal, quality, warc
 from moundlab.llm.store import Workspace
 from moundlab.llm.tokenizer import tokenizer_path
 from moundlab.sources.readers import table_path
@@ -81,3 +81,11 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove per language, in every order they can run in."""
     failures = interactions.text_failures(_table(spark, folder, "documents"))
     return interactions.audit(interactions.with_labels(failures, _table(spark, folder, "labels"))).drop("filter")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from two thirds of the labels; the rest is held out to judge the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = classifier.classify(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
