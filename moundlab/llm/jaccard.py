@@ -9,7 +9,9 @@ count of the n-grams beyond the first of their groups.
 Documents that share an entry are compared with the best connected one among them.
 What is left is a two-level tree: boxes around the points of each component in an
 entry, then the points. The sum of coordinate minima bounds the overlap of two boxes
-or points, and only pairs whose bound is high enough are verified on their sets.
+or points. Long documents fill all groups of a point, so the pairs left are bounded
+again on as many groups as a document has n-grams, and only what passes there is
+verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -110,8 +112,26 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat).cast(kind))
 
 
+def fine_groups(grams: np.ndarray) -> bytes:
+    """One bit for each of as many groups as the set has n-grams, rounded up to a power of two: set where a group has an n-gram."""
+    groups = 1 << max(6, (len(grams) - 1).bit_length())
+    filled = np.zeros(groups, dtype=bool)
+    filled[((grams >> np.uint64(8)) & np.uint64(groups - 1)).astype(np.intp)] = True
+    return np.packbits(filled, bitorder="little").tobytes()
+
+
+def overlap_bound(fine_a: bytes, n_a: int, fine_b: bytes, n_b: int) -> int:
+    """The most n-grams that two sets can share by their fine groups; the longer list is folded to the length of the shorter."""
+    if len(fine_a) > len(fine_b):
+        return overlap_bound(fine_b, n_b, fine_a, n_a)
+    a, b = np.frombuffer(fine_a, dtype=np.uint8), np.frombuffer(fine_b, dtype=np.uint8)
+    b = np.bitwise_or.reduce(b.reshape(-1, len(a)), axis=0)
+    rest = min(n_a - int(np.bitwise_count(a).sum()), n_b - int(np.bitwise_count(b).sum()))
+    return int(np.bitwise_count(a & b).sum()) + rest
+
+
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, n, whole, point, rest, entries) per row: set size, a hash of the set, its point and its index entries."""
+    """(id, n, whole, point, rest, fine, entries) per row: set size, a hash of the set, its points and its index entries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, limits = Shingler(n), bands(percent)
@@ -127,11 +147,11 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 points = np.packbits(filled, axis=1, bitorder="little").view(np.int64)
                 found = [entries(s, limits, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(size), pa.array(whole), _lists(list(points), pa.int64()), pa.array(size - filled.sum(axis=1)), _lists(found, pa.int64())],
-                    ["id", "n", "whole", "point", "rest", "entries"],
+                    [part.column("id"), pa.array(size), pa.array(whole), _lists(list(points), pa.int64()), pa.array(size - filled.sum(axis=1)), pa.array([fine_groups(s) for s in sets], pa.binary()), _lists(found, pa.int64())],
+                    ["id", "n", "whole", "point", "rest", "fine", "entries"],
                 )
 
-    return docs.mapInArrow(run, "id bigint, n bigint, whole bigint, point array<bigint>, rest bigint, entries array<bigint>")
+    return docs.mapInArrow(run, "id bigint, n bigint, whole bigint, point array<bigint>, rest bigint, fine binary, entries array<bigint>")
 
 
 def _grams(docs: DataFrame, n: int) -> DataFrame:
@@ -169,46 +189,52 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     Rows link when their n-gram sets overlap in at least ``percent`` of their union.
     All such links count; none is missed by the index. Texts without words have an
     empty set and stay alone, shorter texts count as one n-gram, and an empty table
-    gives no rows. Ids are integers, without repeats. Equal sets are found by size
-    and a 64-bit hash and go on as one, so groups of copies cost one row.
+    gives no rows. Ids are integers; rows repeated under one id give a row each, with the
+    same component. Equal sets are found by size and a 64-bit hash and go on as one, so
+    groups of copies cost one row.
     """
     ws = Workspace(docs.sparkSession, "jaccard")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sets = ws.store(_sets(rows, n, percent), "sets")
     words = [F.get("point", F.lit(i)).alias(w) for i, w in enumerate(_WORDS)]
-    equal = sets.where("n > 0").select("id", "n", "whole", "rest", *words).groupBy("n", "whole")
-    classes = ws.store(equal.agg(F.min("id").alias("rep"), *[F.min(c).alias(c) for c in _POINT[1:]]), "classes")
+    equal = sets.where("n > 0").select("id", "n", "whole", "rest", "fine", *words).groupBy("n", "whole")
+    classes = ws.store(equal.agg(F.min("id").alias("rep"), *[F.min(c).alias(c) for c in [*_POINT[1:], "fine"]]), "classes")
+    sizes = ws.store(sets.select("id", "n", "whole"), "sizes")
 
     index = sets.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", F.explode("entries").alias("entry"))
     shared = ws.store(index.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1").select("entry"), "shared")
     members = ws.store(index.join(shared, "entry").select("entry", "id"), "members")
+    ws.drop(sets)
     weights = members.groupBy("id").agg(F.count("*").alias("weight"))
     centres = members.join(weights, "id").groupBy("entry").agg(F.max(F.struct("weight", "id")).getField("id").alias("centre"))
     points = classes.select(F.col("rep").alias("id"), *_POINT)
+    fine = classes.select(F.col("rep").alias("id"), "n", "fine")
     stars = members.join(ws.store(centres, "centres"), "entry").where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-
-    grams = ws.store(_grams(rows.join(ws.store(members.select("id").distinct(), "compared"), "id", "left_semi"), n), "grams")
-    links = ws.store(_verified(_bounded(stars, points, percent), grams, percent), "links")
+    links = _verified(ws, _bounded(stars, points, percent), fine, rows, n, percent)
     label = components(links)
 
     placed = ws.store(members.join(label, F.col("id") == F.col("node"), "left").select("entry", "id", F.coalesce("component", "id").alias("c")), "placed")
+    ws.drop(members)
     open_entries = placed.groupBy("entry").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("entry")
     left = ws.store(placed.join(ws.store(open_entries, "open"), "entry").join(points, "id"), "left")
+    ws.drop(placed)
     largest = [F.max("rest").alias("rest"), *[F.bit_or(w).alias(w) for w in _WORDS]]
     sides = left.groupBy("entry", "c").agg(F.struct(F.count("*"), "c").alias("place"), F.min("n").alias("n"), *largest)
     boxes = ws.store(sides, "boxes")
-    near = _spread(_side(boxes.withColumnRenamed("place", "place2").withColumnRenamed("c", "c2"), "b"), "entry").join(_side(boxes, "a"), "entry")
-    near = ws.store(near.where((F.col("place") < F.col("place2")) & _may_overlap(percent)).select("entry", "c", "c2"), "near")
+    close = _spread(_side(boxes.withColumnRenamed("place", "place2").withColumnRenamed("c", "c2"), "b"), "entry").join(_side(boxes, "a"), "entry")
+    near = ws.store(close.where((F.col("place") < F.col("place2")) & _may_overlap(percent)).select("entry", "c", "c2"), "near")
+    ws.drop(boxes)
     # The smaller component of a pair comes first, so that only pairs within the bound become rows.
     one = near.join(_side(left.withColumnRenamed("id", "a"), "a"), ["entry", "c"]).drop("c")
     both = _spread(one, "entry", "c2").join(_side(left.withColumnsRenamed({"id": "b", "c": "c2"}), "b"), ["entry", "c2"])
-    pairs = both.where(_may_overlap(percent)).select("a", "b").distinct()
-    more = ws.store(_verified(pairs, grams, percent), "links")
+    more = _verified(ws, both.where(_may_overlap(percent)).select("a", "b").distinct(), fine, rows, n, percent)
+    ws.drop(left)
     if not more.isEmpty():
         label = components(links.union(more))
 
     named = classes.join(label, F.col("rep") == F.col("node"), "left").select("n", "whole", F.coalesce("component", "rep").alias("component_id"))
-    joined = sets.select("id", "n", "whole").join(ws.store(named, "named"), ["n", "whole"], "left")
+    joined = sizes.join(ws.store(named, "named"), ["n", "whole"], "left")
+    ws.drop(classes)
     return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
@@ -218,15 +244,38 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_may_overlap(percent)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets overlap in at least ``percent`` of their union."""
-    both = pairs.join(grams.toDF("a", "ga"), "a").join(grams.toDF("b", "gb"), "b")
+def _verified(ws: Workspace, pairs: DataFrame, fine: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets overlap in at least ``percent`` of their union, stored in ``ws``.
+
+    Sets are made only for documents whose fine groups allow the overlap with another one.
+    """
+
+    @F.arrow_udf("boolean")
+    def may_overlap(fa: pa.Array, na: pa.Array, fb: pa.Array, nb: pa.Array) -> pa.Array:
+        four = zip(*(c.to_pylist() for c in (fa, na, fb, nb)))
+        return pa.array([(100 + percent) * overlap_bound(*x) >= percent * (x[1] + x[3]) for x in four], pa.bool_())
+
+    bounded = pairs.join(fine.toDF("a", "na", "fa"), "a").join(fine.toDF("b", "nb", "fb"), "b")
+    likely = ws.store(bounded.where(may_overlap("fa", "na", "fb", "nb")).select("a", "b"), "likely")
+    compared = ws.store(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    grams = ws.store(_grams(rows.join(compared, "id", "left_semi").dropDuplicates(["id"]), n), "grams")
+    both = likely.join(grams.toDF("a", "ga"), "a").join(grams.toDF("b", "gb"), "b")
     common = F.size(F.array_intersect("ga", "gb"))
-    return both.where((100 + percent) * common >= percent * (F.size("ga") + F.size("gb"))).select("a", "b")
+    links = ws.store(both.where((100 + percent) * common >= percent * (F.size("ga") + F.size("gb"))).select("a", "b"), "links")
+    ws.drop(grams)
+    return links
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one row of each group of linked rows, the one with the smallest id."""
-    groups = similar_components(docs, id_col, text, n, percent)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(Workspace(docs.sparkSession, "jaccard").store(dropped, "dropped"), F.col(f"`{id_col}`") == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group of linked rows, the one with the smallest id.
+
+    Of rows repeated under one id, one stays.
+    """
+    ws = Workspace(docs.sparkSession, "jaccard")
+    groups = ws.store(similar_components(docs, id_col, text, n, percent).select(F.col(id_col).alias("_id"), "component_id"), "groups")
+    same = F.col(f"`{id_col}`") == F.col("_id")
+    kept = docs.join(ws.store(groups.where("_id != component_id").select("_id"), "dropped"), same, "left_anti")
+    repeated = ws.store(groups.groupBy("_id").count().where("count > 1").select("_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([id_col]))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from moundlab.llm import jaccard, mixing, quality
@@ -108,6 +109,22 @@ def test_similar_documents_equal_all_pairs_compared(spark):
     assert jaccard.similar_components(docs.limit(0)).count() == 0
 
 
+def test_fine_groups_never_bound_an_overlap_too_low():
+    rng = np.random.RandomState(6)
+    pool = rng.randint(0, 2**63, 5000).astype(np.uint64)
+    for _ in range(200):
+        a, b = (np.unique(rng.choice(pool, rng.randint(1, 4000))) for _ in range(2))
+        bound = jaccard.overlap_bound(jaccard.fine_groups(a), len(a), jaccard.fine_groups(b), len(b))
+        assert len(np.intersect1d(a, b)) <= bound <= min(len(a), len(b))
+
+
+def test_one_document_of_each_group_stays_and_one_of_a_repeated_row(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, "s", text), (3, "s", text + " x"), (3, "s", text + " x"), (9, "t", None), (9, "t", None), (8, "s", "other words"), (7, "s", "")]
+    kept = jaccard.one_of_each(table(spark, rows), n=5, percent=80)
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(3, text + " x"), (7, ""), (8, "other words"), (9, None)]
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     rng = random.Random(9)

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer as Library
 
 from moundlab.llm import attribution, chunks, neighbours
-from moundlab.llm.tokenizer import tokenizer_path
+from moundlab.llm.tokenizer import Tokenizer, read_vocabulary, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,13 @@ def test_linked_vectors_equal_all_pairs(spark, monkeypatch):
     want = {i: (0, i) for i in ids} | {ids[k]: (int(near[j].sum()), int(root[j])) for j, k in enumerate(good)}
     assert got == want
     assert neighbours.linked_vectors(frame.limit(0)).count() == 0
+
+
+def test_long_white_space_encodes_as_in_the_library(library):
+    tokenizer = Tokenizer(read_vocabulary(tokenizer_path()))
+    for space in (" ", "\n", " \u00a0\n"):
+        run = space * (2_000_000 // len(space))
+        for text in (run, f"a{run}b", f"a.{run}<|endoftext|>{run[:20000]}\n.", f"{run} 's"):
+            want = library.encode(text, add_special_tokens=False).ids
+            assert tokenizer.encode(text).tolist() == want
+            assert chunks.ChunkEncoder(tokenizer).encode(text).tolist() == want
