@@ -67,10 +67,10 @@ def batter_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def batter_by_pitch_type(pa: DataFrame, players: DataFrame) -> DataFrame:
-    """28 measures per (batter, pitch_type, pitch_name), with name, usage share and rates."""
+def batter_by_pitch_type(pa: DataFrame, players: DataFrame, period: tuple[str, ...] = ()) -> DataFrame:
+    """28 measures per (batter, pitch_type, pitch_name), with name, usage share and rates; apart for each value of the ``period`` columns."""
     keyed = pa.filter(F.col("batter").isNotNull() & F.col("pitch_type").isNotNull() & F.col("pitch_name").isNotNull())
-    agg = keyed.groupBy(*BATTER_TYPE_KEYS).agg(
+    agg = keyed.groupBy(*period, *BATTER_TYPE_KEYS).agg(
         F.count(F.lit(1)).alias("pitches_seen"),
         r3(rate_when("swung_at", "in_zone")).alias("zone_swing_rate"),
         r3_mean("launch_speed").alias("launch_speed_mean"),
@@ -79,16 +79,21 @@ def batter_by_pitch_type(pa: DataFrame, players: DataFrame) -> DataFrame:
         r3_std("launch_angle").alias("launch_angle_std"),
         *[r3_mean(c).alias(f"{c}_mean") for c in _TYPE_MEANS],
     )
-    w = Window.partitionBy("batter")
+    w = Window.partitionBy(*period, "batter")
     named = agg.join(player_names(players), "batter", "left").withColumn(
         "pitch_type_seen_pct", r2(F.col("pitches_seen") / F.sum("pitches_seen").over(w) * F.lit(100.0))
     )
-    ordered = ["batter", "pitch_type", "pitch_name", "pitches_seen", "zone_swing_rate", "formatted_name", "pitch_type_seen_pct"]
+    ordered = [*period, "batter", "pitch_type", "pitch_name", "pitches_seen", "zone_swing_rate", "formatted_name", "pitch_type_seen_pct"]
     ordered += ["launch_speed_mean", "launch_speed_std", "launch_angle_mean", "launch_angle_std"]
     ordered += [f"{c}_mean" for c in _TYPE_MEANS]
     return batter_rates(named.select(*ordered))
 
 
+def season_batter_profiles(pa: DataFrame, players: DataFrame) -> DataFrame:
+    """The pitch-type profile of every batter for each season by itself."""
+    return batter_by_pitch_type(pa, players, period=("game_year",))
+
+
 # Handedness split measures: output stem and source column.
 HAND_MEASURES = (
     "woba_value",

@@ -17,11 +17,13 @@ from moundlab.functions.exprs import regex_literal
 from moundlab.operators import batters as B
 from moundlab.operators import checks as C
 from moundlab.operators import features as FT
+from moundlab.operators import form as FO
 from moundlab.operators import matchups as MU
 from moundlab.operators import models as M
 from moundlab.operators import pitchers as P
 from moundlab.operators import players as PL
 from moundlab.operators import stats as ST
+from moundlab.operators import teams as TE
 from moundlab.plans import inputs
 from moundlab.plans import jobs as J
 from moundlab.plans import reports as R
@@ -140,6 +142,38 @@ def batter_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.batter_preview(batter_overall_summary(spark, data_dir))
 
 
+def season_batter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.season_batter_profiles(inputs.batter_pa(spark, data_dir), inputs.players(spark, data_dir))
+
+
+# Form, workload and team effects.
+
+
+def player_form_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FO.player_form_by_date(inputs.pitcher_pa(spark, data_dir))
+
+
+def pitcher_workload_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FO.pitcher_workload_log(inputs.current(spark, data_dir))
+
+
+def pitcher_fatigue_by_pitch_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FO.pitcher_fatigue_by_pitch_count(inputs.current(spark, data_dir))
+
+
+def park_adjusted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the park factors first and adjusts by the stored ones."""
+    pa = inputs.stored(FT.pa_endings(inputs.current(spark, data_dir)).select("game_year", "home_team", "away_team", "pitcher", "batter", "woba_value"))
+    out = os.path.join(run_dir(spark, "parks"), "park_factors")
+    write_table(TE.park_factors(pa), out)
+    return TE.park_adjusted_profiles(pa, spark.read.parquet(out))
+
+
+def pitcher_team_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("game_year", "home_team", "away_team", "inning_topbot", "pitcher", "pitch_type", "woba_value")
+    return TE.pitcher_team_outlook(inputs.stored(FT.pa_endings(inputs.current(spark, data_dir)).select(*columns)))
+
+
 # Players.
 
 

@@ -631,7 +631,84 @@ SELECT prev_pitch_type, pitch_type, count(*) AS pitches, {_m("is_whiff")} AS whi
   {_m("in_zone")} AS zone_rate, {_m("is_chase")} AS chase_rate
 FROM prev WHERE prev_pitch_type IS NOT NULL AND pitch_type IS NOT NULL GROUP BY prev_pitch_type, pitch_type"""
 
+_FORM_WINDOWS = {
+    "career": "o.game_date < d.game_date",
+    "recent": "o.game_date BETWEEN d.game_date - 30 AND d.game_date - 1",
+}
+
+
+def _form(name: str, when: str) -> str:
+    means = {"woba": "woba_value", "whiff_rate": "CAST(is_whiff AS INTEGER)", "exit_velocity": "launch_speed"}
+    cols = ", ".join(f"avg({m}) FILTER ({when}) AS {name}_{c}" for c, m in means.items())
+    return f"count(o.player_id) FILTER ({when}) AS {name}_pa, {cols}"
+
+
+PLAYER_FORM_BY_DATE_SQL = _with(
+    """o AS (SELECT 'pitcher' AS role, pitcher AS player_id, game_date, woba_value, is_whiff, launch_speed FROM pa
+     UNION ALL SELECT 'batter', batter, game_date, woba_value, is_whiff, launch_speed FROM pa),
+d AS (SELECT DISTINCT role, player_id, game_date FROM o)"""
+) + f"""
+SELECT d.role, d.player_id, d.game_date, {", ".join(_form(n, w) for n, w in _FORM_WINDOWS.items())}
+FROM d LEFT JOIN o ON o.role = d.role AND o.player_id = d.player_id AND o.game_date < d.game_date
+GROUP BY d.role, d.player_id, d.game_date"""
+
+PITCHER_WORKLOAD_LOG_SQL = _with(
+    """o AS (SELECT pitcher, game_date, release_speed FROM cur WHERE pitcher IS NOT NULL),
+a AS (SELECT pitcher, game_pk, game_date, count(*) AS pitches, avg(release_speed) AS release_speed_mean FROM cur WHERE pitcher IS NOT NULL GROUP BY ALL)"""
+) + """
+SELECT a.pitcher, a.game_pk, a.game_date, a.pitches, a.release_speed_mean, a.game_date - max(o.game_date) AS days_rest,
+  count(o.pitcher) FILTER (o.game_date >= a.game_date - 7) AS pitches_7d,
+  count(o.pitcher) FILTER (o.game_date >= a.game_date - 30) AS pitches_30d,
+  avg(o.release_speed) FILTER (o.game_date >= a.game_date - 30) AS release_speed_30d
+FROM a LEFT JOIN o ON o.pitcher = a.pitcher AND o.game_date < a.game_date
+GROUP BY a.pitcher, a.game_pk, a.game_date, a.pitches, a.release_speed_mean"""
+
+PITCHER_FATIGUE_BY_PITCH_COUNT_SQL = _with(
+    """k AS (SELECT *, row_number() OVER (PARTITION BY pitcher, game_pk ORDER BY at_bat_number, pitch_number) AS place FROM flagged WHERE pitcher IS NOT NULL),
+b AS (SELECT pitcher, pitch_type, (place - 1) // 15 * 15 + 1 AS from_pitch, count(*) AS pitches, avg(release_speed) AS release_speed_mean,
+        avg(CAST(is_whiff AS INTEGER)) AS whiff_rate
+      FROM k WHERE pitch_type IS NOT NULL GROUP BY ALL)"""
+) + """
+SELECT b.*, round(b.release_speed_mean - f.release_speed_mean, 6) AS velocity_change, round(b.whiff_rate - f.whiff_rate, 6) AS whiff_change
+FROM b LEFT JOIN b f ON f.pitcher = b.pitcher AND f.pitch_type = b.pitch_type AND f.from_pitch = 1"""
+
+PARK_ADJUSTED_PROFILES_SQL = _with(
+    """w AS (SELECT * FROM pa WHERE woba_value IS NOT NULL),
+h AS (SELECT game_year, home_team AS team, avg(woba_value) AS m FROM w GROUP BY ALL),
+r AS (SELECT game_year, away_team AS team, avg(woba_value) AS m FROM w GROUP BY ALL),
+f AS (SELECT game_year, h.team, CASE WHEN h.m <> 0 AND r.m <> 0 THEN h.m / r.m ELSE 1 END AS factor FROM h LEFT JOIN r USING (game_year, team)),
+v AS (SELECT w.*, f.factor FROM w JOIN f ON f.game_year = w.game_year AND f.team = w.home_team),
+p AS (SELECT game_year, 'pitcher' AS role, pitcher AS player_id, woba_value, factor FROM v UNION ALL SELECT game_year, 'batter', batter, woba_value, factor FROM v)"""
+) + """
+SELECT game_year, role, player_id, count(*) AS pa, avg(woba_value) AS woba, avg(factor) AS park_factor, avg(woba_value / factor) AS park_adjusted_woba
+FROM p GROUP BY ALL"""
+
+PITCHER_TEAM_OUTLOOK_SQL = _with(
+    """t AS (SELECT *, CASE inning_topbot WHEN 'Top' THEN away_team WHEN 'Bot' THEN home_team END AS batting_team FROM pa WHERE pitch_type IS NOT NULL),
+m AS (SELECT game_year, pitcher, pitch_type, count(*) AS n FROM t GROUP BY ALL),
+w AS (SELECT game_year, batting_team, pitch_type, avg(woba_value) AS w FROM t WHERE batting_team IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT * FROM (SELECT DISTINCT game_year, pitcher FROM m) JOIN (SELECT DISTINCT game_year, batting_team FROM w) USING (game_year))"""
+) + """
+SELECT game_year, pitcher, batting_team, sum(n * w) / sum(n) FILTER (w IS NOT NULL) AS expected_woba,
+  coalesce(sum(n) FILTER (w IS NOT NULL), 0) / sum(n) AS covered_share
+FROM pairs JOIN m USING (game_year, pitcher) LEFT JOIN w USING (game_year, batting_team, pitch_type)
+GROUP BY ALL"""
+
+SEASON_BATTER_PROFILES_SQL = _with(
+    NAMES_CTE,
+    BATTER_BY_TYPE_CTE.replace("SELECT batter, pitch_type", "SELECT game_year, batter, pitch_type")
+    .replace("GROUP BY batter", "GROUP BY game_year, batter")
+    .replace("SELECT a.batter", "SELECT a.game_year, a.batter")
+    .replace("PARTITION BY a.batter", "PARTITION BY a.game_year, a.batter"),
+) + "\nSELECT * FROM bt"
+
 ORACLES: dict[str, str] = {
+    "player_form_by_date": PLAYER_FORM_BY_DATE_SQL,
+    "pitcher_workload_log": PITCHER_WORKLOAD_LOG_SQL,
+    "pitcher_fatigue_by_pitch_count": PITCHER_FATIGUE_BY_PITCH_COUNT_SQL,
+    "park_adjusted_profiles": PARK_ADJUSTED_PROFILES_SQL,
+    "pitcher_team_outlook": PITCHER_TEAM_OUTLOOK_SQL,
+    "season_batter_profiles": SEASON_BATTER_PROFILES_SQL,
     "batter_overall_summary": BATTER_OVERALL_SUMMARY_SQL,
     "pitch_level_enhanced": PITCH_LEVEL_ENHANCED_SQL,
     "pitch_sequence_effects": PITCH_SEQUENCE_EFFECTS_SQL,

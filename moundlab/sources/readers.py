@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moundlab.sources.schema import GAME_SCHEMA, PITCH_SCHEMA, PLAYER_SCHEMA, conform
+from moundlab.sources.fs import list_dirs
+from moundlab.sources.schema import GAME_SCHEMA, PITCH_SCHEMA, PLAYER_SCHEMA, conform, fitted, nan_to_null
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,6 +35,28 @@ def scan_pulls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PITCH_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(path)
 
 
+def scan_typed_pulls(spark: SparkSession, path: str) -> DataFrame:
+    """Read pulls whose column types differ as one table of the declared types, NaN as null.
+
+    Every folder under ``path`` is a pull, or several with equal types. Each is read in
+    the types that it was stored with, because a Parquet reader that is given others
+    fails or cuts values, and then cast strictly: a value that does not fit its declared
+    type fails the job instead of turning into null. A pull without a declared column
+    reads nulls in it. Pulls of equal types are read together.
+    """
+    alike: dict[str, list[str]] = {}
+    for name in list_dirs(spark, path):
+        pull = os.path.join(path, name)
+        alike.setdefault(spark.read.parquet(pull).schema.json(), []).append(pull)
+    out = spark.createDataFrame([], PITCH_SCHEMA)
+    for pulls in alike.values():
+        df = spark.read.parquet(*pulls)
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        columns = [fitted(F.col(f.name), stored[f.name], f.dataType) if f.name in stored else F.lit(None).cast(f.dataType) for f in PITCH_SCHEMA.fields]
+        out = out.unionByName(df.select(*[c.alias(f.name) for c, f in zip(columns, PITCH_SCHEMA.fields)]))
+    return nan_to_null(out)
+
+
 def read_games(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), GAME_SCHEMA)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,30 @@ def conform(df: DataFrame, schema: T.StructType, missing: str = "error") -> Data
     return df.select(*declared, *extra)
 
 
+def fitted(c: Column, stored: T.DataType, declared: T.DataType) -> Column:
+    """``c``, stored as one type, read as its declared type; a value that would not survive the change raises.
+
+    Text and floating-point numbers may hold integers, NaN stands for a missing value,
+    and dates and numbers may be written as text.
+    """
+    if stored == declared:
+        return c
+    if isinstance(stored, (T.DoubleType, T.FloatType)):
+        c = F.nanvl(c, F.lit(None).cast(stored))
+    if isinstance(declared, T.LongType) and isinstance(stored, T.StringType):
+        exact = F.when(F.upper(F.trim(c)) != "NAN", c).try_cast("decimal(38,10)")
+        read = exact.try_cast(declared)
+        fits = (read == exact) | (F.upper(F.trim(c)) == "NAN")
+    elif isinstance(declared, T.LongType):
+        read = c.try_cast(declared)
+        fits = read.cast(stored) == c
+    else:
+        read = c.try_cast(declared)
+        fits = read.isNotNull()
+    problem = F.concat(F.lit(f"does not fit {declared.simpleString()}: "), c.cast("string"))
+    return F.when(c.isNull() | fits, read).otherwise(F.raise_error(problem).cast(declared))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Treat NaN as a missing value in every floating-point column."""
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}

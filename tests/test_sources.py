@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moundlab.operators import checks as C
 from moundlab.sources import landing as LA
 from moundlab.sources.current import dedupe_rows
-from moundlab.sources.readers import read_pitches, scan_pulls
+from moundlab.sources.readers import read_pitches, scan_pulls, scan_typed_pulls
 from moundlab.sources.schema import SchemaError
 from tests.rows import pitches
 
@@ -163,3 +163,36 @@ def test_a_value_moved_to_another_column_is_a_difference(spark):
     rows = pitches(spark, [{"pitch_number": 1, "on_1b": 7}, {"pitch_number": 1, "on_2b": 7}, {"pitch_number": 2}, {"pitch_number": 2}])
     got = {r["pitch_number"]: r["differing"] for r in C.duplicate_pitch_keys(rows).collect()}
     assert got == {1: True, 2: False}
+
+
+def test_pulls_of_differing_types_read_as_declared(spark, scratch):
+    row = {"game_pk": 2**53 + 1, "release_speed": 93.40000000000001, "on_1b": None, "zone": 5, "des": " 007 "}
+    plain = pitches(spark, [{**row, "source_file": "a"}])
+    as_text = pitches(spark, [{**row, "source_file": "b", "launch_speed": float("nan")}]).withColumns({c: F.col(c).cast("string") for c in ("game_pk", "game_date", "on_1b", "release_speed", "launch_speed")})
+    as_numbers = pitches(spark, [{**row, "source_file": "c"}]).withColumns({"zone": F.col("zone").cast("double"), "on_1b": F.lit(float("nan")), "balls": F.col("balls").cast("int")}).drop("woba_value")
+    for name, pull in (("a", plain), ("b", as_text), ("c", as_numbers), ("d", plain)):
+        pull.write.parquet(os.path.join(scratch, name))
+    got = scan_typed_pulls(spark, scratch)
+    assert got.schema.simpleString() == plain.schema.simpleString()
+    assert [r["source_file"] for r in got.orderBy("source_file").collect()] == ["a", "a", "b", "c"]
+    assert got.drop("source_file").distinct().collect() == plain.drop("source_file").collect()
+
+
+@pytest.mark.parametrize(("column", "value"), [("zone", "5.5"), ("zone", "five"), ("zone", 5.5), ("zone", 1e30), ("release_speed", "fast"), ("game_date", "2024-13-01"), ("game_pk", "99999999999999999999")])
+def test_a_value_that_does_not_fit_fails_the_read(spark, scratch, column, value):
+    pitches(spark, [{}]).withColumn(column, F.lit(value)).write.parquet(os.path.join(scratch, "pull"))
+    with pytest.raises(Exception, match="does not fit"):
+        scan_typed_pulls(spark, scratch).collect()
+
+
+def test_a_rerun_replaces_exactly_its_dates(spark, scratch):
+    out = os.path.join(scratch, "landed")
+    days = pitches(spark, [{"game_pk": d, "game_date": dt.date(2024, 5, d)} for d in (1, 2, 3, 4)])
+    LA.land_date_range(days, "2024-05-01", "2024-05-04", out)
+    left = days.filter("game_pk <> 2")
+    for _ in range(2):
+        again = LA.land_date_range(left, "2024-05-02", "2024-05-03", out)
+        assert [r["game_date"].day for r in again.collect()] == [3]
+        assert sorted(r["game_pk"] for r in spark.read.parquet(out).collect()) == [1, 3, 4]
+    assert LA.land_date_range(days.limit(0), "2024-05-03", "2024-05-03", out).count() == 0
+    assert sorted(r["game_pk"] for r in spark.read.parquet(out).collect()) == [1, 4]
