@@ -61,6 +61,12 @@ def mean_of(c) -> Column:
     return F.avg(col(c).cast("double").cast(EXACT_SUM_TYPE)).cast("double")
 
 
+def plain_mean(c) -> Column:
+    """Unrounded mean with nulls skipped: the exact decimal sum over the count, as doubles. Null if nothing is left."""
+    c = col(c).cast("double")
+    return F.try_divide(F.sum(c.cast("decimal(28,14)")).cast("double"), F.count(c))
+
+
 def r3_mean(c) -> Column:
     return r3(mean_of(c))
 

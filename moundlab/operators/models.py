@@ -18,10 +18,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import mean_of, r1, r3, round_half_even
+from moundlab.functions.exprs import mean_of, plain_mean, r1, r3, round_half_even
 from moundlab.operators.features import HIT_EVENTS, STRIKEOUT_EVENTS, WALK_EVENTS, in_set, pitcher_inputs
+from moundlab.session import shared_dir
 from moundlab.sources.current import latest_per_key
-from moundlab.sources.schema import PA_KEY
+from moundlab.sources.schema import PA_KEY, PITCH_KEY
 
 OUTCOME_FEATURES = (
     "balls",
@@ -84,14 +85,14 @@ def training_table(current: DataFrame, cutoff) -> DataFrame:
     )
     hist = pitcher_inputs(current).filter(F.col("game_date") < cutoff)
     p = hist.groupBy("pitcher").agg(
-        mean_of("release_speed").alias("pitcher_avg_velocity"),
-        mean_of("is_whiff").alias("pitcher_whiff_rate"),
-        mean_of("woba_value").alias("pitcher_woba_against"),
+        plain_mean("release_speed").alias("pitcher_avg_velocity"),
+        plain_mean("is_whiff").alias("pitcher_whiff_rate"),
+        plain_mean("woba_value").alias("pitcher_woba_against"),
     )
     b = hist.groupBy("batter").agg(
-        mean_of("woba_value").alias("batter_woba"),
-        mean_of("is_whiff").alias("batter_whiff_rate"),
-        mean_of("is_chase").alias("batter_chase_rate"),
+        plain_mean("woba_value").alias("batter_woba"),
+        plain_mean("is_whiff").alias("batter_whiff_rate"),
+        plain_mean("is_chase").alias("batter_chase_rate"),
     )
     return pas.join(p, "pitcher", "left").join(b, "batter", "left").select(
         "game_pk",
@@ -176,17 +177,27 @@ def latest_month_holdout(tt: DataFrame) -> DataFrame:
     return tt.withColumn("split", F.when(in_month, "test").otherwise("train"))
 
 
-def fold_of(game_pk: Column, folds: int = 5) -> Column:
-    """Cross-validation fold of a game: a function of its id alone.
+def within_season_folds(tt: DataFrame, folds: int = 5) -> DataFrame:
+    """``tt`` with the cross-validation fold of its game, from 0.
 
-    Game ids are issued in sequence through a season, so residues modulo the
-    fold count spread each season's games evenly over the folds.
+    The distinct games of a season are dealt to the folds in turn, in the order of a
+    hash of their ids, so folds differ by one game at most, whatever the ids are, and
+    depend neither on the order nor on the number of a game's rows.
     """
-    return F.pmod(game_pk, F.lit(folds)).cast("int")
+    dealt = Window.partitionBy("game_year").orderBy(F.md5(F.col("game_pk").cast("string")), "game_pk")
+    games = tt.select("game_year", "game_pk").distinct().withColumn("fold", ((F.row_number().over(dealt) - 1) % folds).cast("int"))
+    return tt.join(games, ["game_year", "game_pk"]).select(*tt.columns, "fold")
 
 
-def within_season_folds(tt: DataFrame, folds: int = 5) -> DataFrame:
-    return tt.withColumn("fold", fold_of(F.col("game_pk"), folds))
+def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` stored in partitions and an order that depend on their keys and number only.
+
+    A forest samples rows by their position, so it is the same in every run only if its
+    training rows are. ``keys`` must tell the rows apart.
+    """
+    shared_dir(rows.sparkSession)
+    stored = rows.checkpoint()
+    return stored.repartition(8 + stored.count() // 1_000_000, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
 def _feature_frame(df: DataFrame, features) -> DataFrame:
@@ -220,10 +231,10 @@ def _prob(label: str) -> Column:
     return vector_to_array(F.col(f"{label}__prob"))[1]
 
 
-def fit_outcome_models(train: DataFrame, seed: int = 7) -> dict[str, PipelineModel]:
-    frame = _feature_frame(train, OUTCOME_FEATURES)
+def fit_outcome_models(train: DataFrame, seed: int = 7, targets=OUTCOME_TARGETS) -> dict[str, PipelineModel]:
+    frame = in_fixed_order(_feature_frame(train, OUTCOME_FEATURES), *PA_KEY)
     models = {}
-    for t in OUTCOME_TARGETS:
+    for t in targets:
         labelled = frame.withColumn(t, F.col(t).cast("double"))
         models[t] = outcome_pipeline(OUTCOME_FEATURES, t, seed).fit(labelled)
     return models
@@ -301,7 +312,7 @@ def feature_importances(spark, models: dict[str, PipelineModel], features=OUTCOM
 def cross_validated_outcome_errors(folded_tt: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
     """Out-of-fold mean squared error of each outcome model against the other folds' constant rate."""
     spark = folded_tt.sparkSession
-    frame = _feature_frame(folded_tt, OUTCOME_FEATURES)
+    frame = in_fixed_order(_feature_frame(folded_tt, OUTCOME_FEATURES), *PA_KEY)
     results = None
     for k in range(folds):
         train = frame.filter(F.col("fold") != k)
@@ -377,7 +388,7 @@ def _contact_stages(label: str, regression: bool, seed: int, bins: int):
 def exit_velocity_model(pa: DataFrame, holdout_year=None, model_dir: str | None = None, seed: int = 7):
     """Predict exit velocity of hold-out-season batted balls; return (predictions, model)."""
     frame, hy = contact_frame(pa, holdout_year)
-    train = contact_training_rows(pa, hy)
+    train = in_fixed_order(contact_training_rows(pa, hy), *PITCH_KEY)
     test = frame.filter(F.col("game_year") == hy)
     model = _contact_stages("launch_speed", True, seed, _type_bins(pa)).fit(train)
     if model_dir is not None:
@@ -390,7 +401,7 @@ def hard_contact_model(pa: DataFrame, holdout_year=None, model_dir: str | None =
     """Probability that a hold-out-season batted ball leaves the bat at ``hard_speed`` or more."""
     frame, hy = contact_frame(pa, holdout_year)
     label = (F.col("launch_speed") >= hard_speed).cast("double")
-    train = contact_training_rows(pa, hy).withColumn("is_hard", label)
+    train = in_fixed_order(contact_training_rows(pa, hy), *PITCH_KEY).withColumn("is_hard", label)
     test = frame.filter(F.col("game_year") == hy).withColumn("is_hard", label)
     model = _contact_stages("is_hard", False, seed, _type_bins(pa)).fit(train)
     if model_dir is not None:

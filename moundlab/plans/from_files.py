@@ -8,6 +8,7 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from moundlab.operators import features as FT
 from moundlab.operators import form as FO
 from moundlab.operators import matchups as MU
 from moundlab.operators import models as M
+from moundlab.operators import next_pitch as N
 from moundlab.operators import pitchers as P
 from moundlab.operators import players as PL
+from moundlab.operators import retraining as RT
 from moundlab.operators import stats as ST
 from moundlab.operators import teams as TE
 from moundlab.plans import inputs
@@ -407,17 +410,22 @@ def rebuild_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
-    cur = inputs.current(spark, data_dir)
-    return M.training_table(cur, M.season_cutoff(cur) if cutoff is None else cutoff)
+    return _training_table(inputs.model_pitches(spark, data_dir), cutoff)
+
+
+def _training_table(pitches: DataFrame, cutoff=None) -> DataFrame:
+    return M.training_table(pitches, M.season_cutoff(pitches) if cutoff is None else cutoff)
 
 
-def season_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.season_holdout_split(training_table(spark, data_dir)).select("game_pk", "at_bat_number", "game_year", "split")
+def season_holdout_split(spark: SparkSession, data_dir: str, holdout_year: int | None = None) -> DataFrame:
+    """The hold-out season's first day is also the cutoff of the profiles."""
+    cutoff = None if holdout_year is None else dt.date(holdout_year, 1, 1)
+    return M.season_holdout_split(training_table(spark, data_dir, cutoff), holdout_year).select("game_pk", "at_bat_number", "game_year", "split")
 
 
 def latest_month_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = inputs.current(spark, data_dir)
-    tt = M.training_table(cur, M.month_cutoff(M.pa_last_rows(cur)))
+    pitches = inputs.model_pitches(spark, data_dir)
+    tt = M.training_table(pitches, M.month_cutoff(M.pa_last_rows(pitches)))
     return M.latest_month_holdout(tt).select("game_pk", "at_bat_number", "game_date", "split")
 
 
@@ -425,28 +433,33 @@ def within_season_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.within_season_folds(training_table(spark, data_dir)).select("game_pk", "at_bat_number", "game_year", "fold")
 
 
-def _split_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(run_dir(spark, "training"), "split_training_table")
-    write_table(M.season_holdout_split(training_table(spark, data_dir)), out)
-    return spark.read.parquet(out)
+def _outcome_models(spark: SparkSession, data_dir: str):
+    pitches = inputs.model_pitches(spark, data_dir)
+    split = inputs.stored(M.season_holdout_split(_training_table(pitches)))
+    return M.outcome_probability_model(split, os.path.join(run_dir(spark, "models"), "outcome"), current=pitches)
 
 
 def outcome_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split_training(spark, data_dir)
-    pred, _ = M.outcome_probability_model(split, os.path.join(run_dir(spark, "models"), "outcome"), current=inputs.current(spark, data_dir))
-    return pred
+    return _outcome_models(spark, data_dir)[0]
 
 
 def outcome_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split_training(spark, data_dir)
-    _, models = M.outcome_probability_model(split, os.path.join(run_dir(spark, "models"), "outcome"), current=inputs.current(spark, data_dir))
-    return M.feature_importances(spark, models)
+    return M.feature_importances(spark, _outcome_models(spark, data_dir)[1])
 
 
 def cross_validated_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(run_dir(spark, "training"), "folded_training_table")
-    write_table(M.within_season_folds(training_table(spark, data_dir)), out)
-    return M.cross_validated_outcome_errors(spark.read.parquet(out))
+    """Every row takes its profiles from the seasons before its own, so that none holds its own outcome."""
+    pitches = inputs.model_pitches(spark, data_dir)
+    return M.cross_validated_outcome_errors(M.within_season_folds(M.as_of_season_profiles(_training_table(pitches), pitches)))
+
+
+def retrain_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    pitches = inputs.model_pitches(spark, data_dir)
+    return RT.retrain_outcome_models(inputs.stored(M.as_of_season_profiles(_training_table(pitches), pitches)), os.path.join(run_dir(spark, "models"), "monthly"))
+
+
+def next_pitch_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.next_pitch_model(inputs.stored(N.pitch_situations(inputs.current(spark, data_dir))), os.path.join(run_dir(spark, "models"), "next_pitch"))
 
 
 def _batted_pa(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from moundlab.operators.features import batter_inputs, pitcher_inputs
 from moundlab.session import shared_dir
 from moundlab.sources.current import current_pitches
 from moundlab.sources.readers import read_games, read_pitches, read_players, table_path
+from moundlab.sources.schema import PITCH_SCHEMA
 
 
 def raw_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,15 @@ def batter_pa(spark: SparkSession, data_dir: str) -> DataFrame:
     return batter_inputs(current(spark, data_dir))
 
 
+#: What outcome models need of a pitch: no play text and no names.
+MODEL_COLUMNS = tuple(f.name for f in PITCH_SCHEMA.fields if f.name not in ("des", "player_name", "pitch_name", "source_file", "pulled_at", "game_type", "home_team", "away_team", "inning_topbot"))
+
+
+def model_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current pitches with ``MODEL_COLUMNS``, stored once: labels, situations, histories and cutoffs are all derived from them."""
+    return stored(current(spark, data_dir).select(*MODEL_COLUMNS))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and checkpointed into the session's shared folder.
 

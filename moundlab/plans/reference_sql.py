@@ -586,7 +586,9 @@ SELECT game_pk, at_bat_number, game_date,
 FROM last_ WHERE events IS NOT NULL"""
 
 WITHIN_SEASON_FOLDS_SQL = _with(_LAST_PA) + """
-SELECT game_pk, at_bat_number, game_year, CAST(game_pk % 5 AS INTEGER) AS fold FROM last_ WHERE events IS NOT NULL"""
+SELECT game_pk, at_bat_number, game_year,
+  CAST((dense_rank() OVER (PARTITION BY game_year ORDER BY md5(CAST(game_pk AS VARCHAR)), game_pk) - 1) % 5 AS INTEGER) AS fold
+FROM last_ WHERE events IS NOT NULL"""
 
 REGRESSION_METRICS_SQL = _with() + """
 SELECT game_year, count(*) AS rows, sqrt(avg(pow(p - a, 2))) AS rmse, avg(abs(p - a)) AS mae, avg(p - a) AS bias,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundlab.functions.exprs import mean_of, regex_literal
+from moundlab.functions.exprs import plain_mean, regex_literal
 from moundlab.operators.players import name_matches
 from moundlab.operators.stats import box_stats, linear_trend, median_labels, minmax_scale, quadrant
 
@@ -31,7 +31,7 @@ def velocity_matrix(by_type: DataFrame, top_n: int = 20) -> DataFrame:
     """
     top = top_pitchers(by_type, top_n).select("player_name")
     rows = by_type.join(top, "player_name", "left_semi")
-    means = rows.filter(F.col("pitch_name").isNotNull()).groupBy("player_name", "pitch_name").agg(mean_of("release_speed_mean").alias("mean"))
+    means = rows.filter(F.col("pitch_name").isNotNull()).groupBy("player_name", "pitch_name").agg(plain_mean("release_speed_mean").alias("mean"))
     thrown = means.withColumn("names", F.collect_set("pitch_name").over(Window.partitionBy()))
     by_name = thrown.groupBy("player_name").agg(F.first("names").alias("names"), F.map_from_entries(F.collect_list(F.struct("pitch_name", "mean"))).alias("means"))
     grid = by_name.select("player_name", "means", F.explode("names").alias("pitch_name"))
@@ -104,9 +104,9 @@ def platoon_advantage(batter_overall: DataFrame) -> DataFrame:
 def platoon_matrix(batter_overall: DataFrame) -> DataFrame:
     """Mean batter wOBA by batter side and pitcher hand, unweighted over batters."""
     by_side = batter_overall.filter(F.col("batter_side").isNotNull()).groupBy("batter_side").agg(
-        mean_of("woba_value_L").alias("wL"),
+        plain_mean("woba_value_L").alias("wL"),
         F.count("woba_value_L").alias("nL"),
-        mean_of("woba_value_R").alias("wR"),
+        plain_mean("woba_value_R").alias("wR"),
         F.count("woba_value_R").alias("nR"),
     )
     cells = F.array(
@@ -147,8 +147,8 @@ def velocity_vs_contact(pitcher_overall: DataFrame, batter_overall: DataFrame, n
 def league_pitch_mix(by_type: DataFrame) -> DataFrame:
     """League-wide usage and CSW rate of every pitch name (unweighted means over pitcher rows)."""
     return by_type.groupBy("pitch_name").agg(
-        mean_of("pitch_type_percentage").alias("avg_usage_pct"),
-        mean_of("csw_rate").alias("avg_csw_rate"),
+        plain_mean("pitch_type_percentage").alias("avg_usage_pct"),
+        plain_mean("csw_rate").alias("avg_csw_rate"),
         F.count(F.lit(1)).alias("num_pitchers"),
         F.sum("total_pitches").alias("total_pitches"),
     )

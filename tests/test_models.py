@@ -76,12 +76,17 @@ def test_as_of_season_matches_brute_force(spark):
     assert got[(3, 2022)] is None
 
 
-def test_folds_depend_on_game_only(spark):
-    df = spark.createDataFrame([(g, a) for g in range(600000, 600400) for a in (1, 2)], "game_pk long, at_bat_number long")
+def test_every_fold_gets_its_share_of_games_whatever_their_ids(spark):
+    games = [(2020, g) for g in range(600000, 602000, 5)] + [(2021, g * g) for g in range(203)]
+    df = spark.createDataFrame([(y, g, a) for y, g in games for a in (1, 2)], "game_year long, game_pk long, at_bat_number long")
     folds = M.within_season_folds(df)
-    assert folds.groupBy("game_pk").agg(F.count_distinct("fold").alias("k")).filter("k > 1").count() == 0
-    shares = [r["n"] / 400 for r in folds.select("game_pk", "fold").distinct().groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()]
-    assert len(shares) == 5 and all(0.15 <= s <= 0.25 for s in shares)
+    assert folds.count() == df.count()
+    of_game = folds.select("game_year", "game_pk", "fold").distinct()
+    assert of_game.count() == len(games)
+    sizes = {(r["game_year"], r["fold"]): r["count"] for r in of_game.groupBy("game_year", "fold").count().collect()}
+    assert all(sizes[2020, k] == 80 and sizes[2021, k] in (40, 41) for k in range(5))
+    again = M.within_season_folds(df.union(df).repartition(7)).select("game_year", "game_pk", "fold").distinct()
+    assert again.exceptAll(of_game).count() == 0
 
 
 def test_calibration_bins_clamp(spark):
