@@ -2,8 +2,8 @@
 
 The n-grams of a document are hashed into groups, and the group counts are its
 point. Two sets that differ in at most d n-grams have counts at most d apart, so
-when the groups are dealt into d + 1 parts, at least one part has equal counts in
-both: these parts are the entries of the index, and d follows from the size band.
+when the groups are dealt into more than d parts, at least one part has equal counts
+in both: these parts are the entries of the index, and d follows from the size band.
 A point keeps one bit per group, set when the group has an n-gram, and a single
 count of the n-grams beyond the first of their groups.
 Documents that share an entry are compared with the best connected one among them.
@@ -32,7 +32,7 @@ PERCENT = 90
 GROUPS = 2048
 _WORDS = [f"w{i}" for i in range(GROUPS // 64)]
 _POINT = ["n", "rest", *_WORDS]
-_CELLS = 256
+_CELLS = 2**16
 _RANDOM = np.random.RandomState(71)
 _BYTE = _RANDOM.randint(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
@@ -94,15 +94,22 @@ def entries(grams: np.ndarray, limits: np.ndarray, percent: int = PERCENT) -> np
 
     Of two similar sets the smaller has at most s n-grams, the most in its band,
     and they differ in at most s * (100 - percent) / percent. Bands in which similar
-    sets are equal need no entries.
+    sets are equal need no entries. A few parts more than that differ, so that some
+    parts of similar sets are equal; a set with fewer empty parts than these has a part
+    with n-grams among them, and leaves out its empty parts, which unrelated sets share.
     """
     home, out = int(np.searchsorted(limits, len(grams), side="right")) - 1, []
     for band in (home, home - 1):
-        parts = int(limits[band + 1] - 1) * (100 - percent) // percent + 1 if band >= 0 else 1
-        if parts > 1:
+        differing = int(limits[band + 1] - 1) * (100 - percent) // percent if band >= 0 else 0
+        if differing:
+            equal = 1 + differing // 8
+            parts = differing + equal
+            part = (grams >> np.uint64(20)) % np.uint64(parts)
             counts = np.zeros(parts, dtype=np.uint64)
-            np.add.at(counts, (grams >> np.uint64(20)) % np.uint64(parts), _CELL[(grams & np.uint64(_CELLS - 1)).astype(np.intp)])
-            out.append(_mix(counts + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))))
+            np.add.at(counts, part, _CELL[(grams & np.uint64(_CELLS - 1)).astype(np.intp)])
+            keys = _mix(counts + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+            filled = np.bincount(part.astype(np.intp), minlength=parts) > 0
+            out.append(keys[filled] if parts - filled.sum() < equal else keys)
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
