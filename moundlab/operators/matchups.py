@@ -75,3 +75,49 @@ def interaction_features(pa: DataFrame, pitcher_overall: DataFrame, batter_overa
         (F.col("usage_weighted_command") * F.col("chase_rate")).alias("command_vs_chase"),
         ((F.lit(1.0) - F.col("barrel_rate_against")) * F.col("power_score")).alias("power_vs_barrel_allowed"),
     )
+
+
+#: How far apart the mean speed (mph) and movement (feet) of similar pitches may be.
+SIMILAR = {"release_speed": 1.0, "pfx_x": 0.25, "pfx_z": 0.25}
+
+
+def similar_pitches(profiles: DataFrame) -> DataFrame:
+    """Pairs of ``profiles`` (pitcher, p_throws, pitch_type, means) thrown alike, as (pitcher, p_throws, pitch_type, like).
+
+    Only profiles whose speeds lie in the same or neighbouring cells of one limit's
+    width meet in the join, so its work follows the number of similar pairs.
+    """
+    step = SIMILAR["release_speed"]
+    cell = F.floor(F.col("release_speed") / step)
+    complete = profiles.dropna(subset=list(SIMILAR))
+    # The rounded difference may exceed the limit by half of the last digit, and so reach one cell further.
+    near = complete.withColumn("cell", F.explode(F.sequence(F.floor((F.col("release_speed") - step - 1e-6) / step), F.floor((F.col("release_speed") + step + 1e-6) / step))))
+    other = complete.select("p_throws", "pitch_type", F.col("pitcher").alias("like"), cell.alias("cell"), *[F.col(c).alias(f"{c}_like") for c in SIMILAR])
+    pairs = near.join(other, ["p_throws", "pitch_type", "cell"])
+    for c, most in SIMILAR.items():
+        pairs = pairs.filter(F.round(F.abs(F.col(c) - F.col(f"{c}_like")), 6) <= most)
+    return pairs.select("pitcher", "p_throws", "pitch_type", "like")
+
+
+def results_on_similar_pitches(pa: DataFrame) -> DataFrame:
+    """How every batter fares against pitches like each pitcher's, whoever threw them; also for pairs that never met.
+
+    Plate appearances are first summed per pitcher, pitch type and batter, so only sums
+    are joined to the similar profiles. ``pa`` is read twice.
+    """
+    known = pa.filter(F.col("p_throws").isNotNull() & F.col("pitch_type").isNotNull())
+    profile = ("pitcher", "p_throws", "pitch_type")
+    means = known.groupBy(*profile).agg(*[F.avg(c).alias(c) for c in SIMILAR])
+    whiff = F.col("is_whiff").cast("int")
+    faced = known.groupBy(*profile, "batter").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("woba_value").alias("woba"), F.count("woba_value").alias("woba_n"), F.sum(whiff).alias("whiff"), F.count(whiff).alias("whiff_n")
+    )
+    joined = similar_pitches(means).join(faced.withColumnRenamed("pitcher", "like"), ["p_throws", "pitch_type", "like"])
+    return joined.groupBy(*profile, "batter").agg(
+        F.sum("n").alias("pa"),
+        F.coalesce(F.sum(F.when(F.col("like") == F.col("pitcher"), F.col("n"))), F.lit(0)).alias("own_pa"),
+        # A pitcher has one profile of a hand and type, and so one row here.
+        F.count(F.lit(1)).alias("pitchers"),
+        F.try_divide(F.sum("woba"), F.sum("woba_n")).alias("woba"),
+        F.try_divide(F.sum("whiff"), F.sum("whiff_n")).alias("whiff_rate"),
+    )

@@ -25,6 +25,7 @@ from moundlab.operators import next_pitch as N
 from moundlab.operators import pitchers as P
 from moundlab.operators import players as PL
 from moundlab.operators import retraining as RT
+from moundlab.operators import run_values as RV
 from moundlab.operators import stats as ST
 from moundlab.operators import teams as TE
 from moundlab.plans import inputs
@@ -291,6 +292,18 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return MU.interaction_features(pa, pitcher_overall_summary(spark, data_dir), batter_overall_summary(spark, data_dir))
 
 
+def results_on_similar_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("pitcher", "batter", "p_throws", "pitch_type", "woba_value", "is_whiff", *MU.SIMILAR)
+    return MU.results_on_similar_pitches(inputs.stored(inputs.pitcher_pa(spark, data_dir).select(*columns)))
+
+
+def pitch_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the run value of every pitch, and totals the stored ones."""
+    out = os.path.join(run_dir(spark, "run-values"), "pitch_values")
+    write_table(RV.pitch_values(inputs.stored(RV.scoring(inputs.current(spark, data_dir)))), out)
+    return RV.run_value_totals(spark.read.parquet(out))
+
+
 # Sketches.
 
 

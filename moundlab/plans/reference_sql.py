@@ -704,7 +704,35 @@ SEASON_BATTER_PROFILES_SQL = _with(
     .replace("PARTITION BY a.batter", "PARTITION BY a.game_year, a.batter"),
 ) + "\nSELECT * FROM bt"
 
+PITCH_RUN_VALUES_SQL = _with(
+    """h AS (
+  SELECT *, CASE inning_topbot WHEN 'Top' THEN post_away_score ELSE post_home_score END AS score,
+    coalesce(CASE inning_topbot WHEN 'Top' THEN lag(post_away_score) OVER g ELSE lag(post_home_score) OVER g END, 0) AS before,
+    concat_ws('/', on_1b IS NOT NULL, on_2b IS NOT NULL, on_3b IS NOT NULL, outs_when_up, balls, strikes) AS state
+  FROM cur WHERE inning_topbot IN ('Top', 'Bot') WINDOW g AS (PARTITION BY game_pk ORDER BY at_bat_number, pitch_number)),
+n AS (
+  SELECT *, lead(state) OVER i AS next_state, arg_max(score, (at_bat_number, pitch_number)) OVER (PARTITION BY game_pk, inning, inning_topbot) AS final
+  FROM h WINDOW i AS (PARTITION BY game_pk, inning, inning_topbot ORDER BY at_bat_number, pitch_number)),
+e AS (SELECT state, avg(final - before) AS worth FROM n GROUP BY state),
+v AS (SELECT n.*, score - before + coalesce(b.worth, 0) - a.worth AS value FROM n JOIN e a USING (state) LEFT JOIN e b ON b.state = n.next_state),
+r AS (SELECT 'pitcher' AS role, pitcher AS player_id, pitch_type, value FROM v UNION ALL SELECT 'batter', batter, pitch_type, value FROM v)"""
+) + """
+SELECT role, player_id, pitch_type, count(*) AS pitches, round(sum(value), 6) AS run_value, round(100 * avg(value), 6) AS run_value_per_100
+FROM r WHERE player_id IS NOT NULL AND pitch_type IS NOT NULL GROUP BY ALL"""
+
+RESULTS_ON_SIMILAR_PITCHES_SQL = _with(
+    """k AS (SELECT * FROM pa WHERE p_throws IS NOT NULL AND pitch_type IS NOT NULL),
+m AS (SELECT pitcher, p_throws, pitch_type, avg(release_speed) AS s, avg(pfx_x) AS x, avg(pfx_z) AS z FROM k GROUP BY ALL),
+l AS (SELECT a.pitcher, p_throws, pitch_type, b.pitcher AS other FROM m a JOIN m b USING (p_throws, pitch_type)
+      WHERE round(abs(a.s - b.s), 6) <= 1 AND round(abs(a.x - b.x), 6) <= 0.25 AND round(abs(a.z - b.z), 6) <= 0.25)"""
+) + """
+SELECT l.pitcher, l.p_throws, l.pitch_type, k.batter, count(*) AS pa, count(*) FILTER (k.pitcher = l.pitcher) AS own_pa,
+  count(DISTINCT k.pitcher) AS pitchers, avg(k.woba_value) AS woba, avg(CAST(k.is_whiff AS INTEGER)) AS whiff_rate
+FROM l JOIN k ON k.pitcher = l.other AND k.p_throws = l.p_throws AND k.pitch_type = l.pitch_type GROUP BY ALL"""
+
 ORACLES: dict[str, str] = {
+    "pitch_run_values": PITCH_RUN_VALUES_SQL,
+    "results_on_similar_pitches": RESULTS_ON_SIMILAR_PITCHES_SQL,
     "player_form_by_date": PLAYER_FORM_BY_DATE_SQL,
     "pitcher_workload_log": PITCHER_WORKLOAD_LOG_SQL,
     "pitcher_fatigue_by_pitch_count": PITCHER_FATIGUE_BY_PITCH_COUNT_SQL,
