@@ -153,11 +153,15 @@ def enrich_pitches(df: DataFrame) -> DataFrame:
     return previous_pitch(count_base_state(pitch_result_flags(df)))
 
 
+#: Columns that no profile reads. Profile rows are stored between steps, and play texts would be most of their size.
+NOT_PROFILED = ("des", "source_file", "pulled_at")
+
+
 def pitcher_inputs(current: DataFrame) -> DataFrame:
     """PA rows with the flags the pitcher profiles average."""
-    return count_base_state(pitch_result_flags(pa_endings(current)))
+    return count_base_state(pitch_result_flags(pa_endings(current).drop(*NOT_PROFILED)))
 
 
 def batter_inputs(current: DataFrame) -> DataFrame:
     """PA rows with every flag the batter profiles average."""
-    return batter_swing_contact_flags(count_base_state(pitch_result_flags(pa_endings(current))))
+    return batter_swing_contact_flags(count_base_state(pitch_result_flags(pa_endings(current).drop(*NOT_PROFILED))))
