@@ -44,12 +44,6 @@ STRIKEOUT_EVENTS = ("strikeout", "strikeout_double_play")
 WALK_EVENTS = ("walk", "intent_walk")
 
 
-def strike_zone(df: DataFrame, half_width: float = 0.83) -> DataFrame:
-    """``in_zone``: within ``half_width`` feet of the plate centre and between the zone limits."""
-    in_zone = (F.abs(F.col("plate_x")) <= F.lit(half_width)) & F.col("plate_z").between(F.col("sz_bot"), F.col("sz_top"))
-    return df.withColumns({"in_zone": in_zone})
-
-
 def pitch_result_flags(df: DataFrame, half_width: float = 0.83, barrel_speed: float = 98.0, barrel_angles=(26.0, 30.0)) -> DataFrame:
     """Zone, result, chase and barrel flags of every pitch."""
     desc = F.col("description")
