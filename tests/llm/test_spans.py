@@ -48,6 +48,24 @@ def test_strict_spans_equal_plain_patterns(spark):
         assert set(got[i]["base"]) <= set(got[i]["spans"])
 
 
+def test_phone_numbers_without_a_plus_are_learnt_and_other_numbers_stay(spark):
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    local = lambda: f"{rng.randint(20, 99)} {rng.randint(200, 999)} {digits(4)} {digits(2)}"
+    texts = [f"please call +{rng.randint(30, 49)} {local()} today" for _ in range(400)]
+    texts += [f"token {digits(10)}x{digits(9)}y and total {rng.randint(10**6, 10**8)} of 20{digits(2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}" for _ in range(600)]
+    bare = {len(texts) + i: local() for i in range(30)}
+    texts += [f"please call {v} today" for v in bare.values()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r["doc"]["doc_id"]: [texts[r["doc"]["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s not in r["base"]] for r in personal.find_spans(docs).collect()}
+    assert {i: v for i, v in more.items() if v} == {i: [v] for i, v in bare.items()}
+
+
+def test_overlapping_spans_are_taken_out_whole(spark):
+    docs = spark.createDataFrame([(1, "é 4111 1111 1111 1111@site.org, +1.2.3.4567 and 1.2.3.4")], "doc_id long, text string")
+    assert personal.redact(docs).first()["text"] == "é [card], +1.2.3.4567 and [ip]"
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     texts = ["mail \U0001f600 jo@site.org now", "nothing here, 12 eggs", None, "", "ip 10.0.0.1, card 4111 1111 1111 1111"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("spans", F.lit(1))
