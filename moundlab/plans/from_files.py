@@ -22,6 +22,7 @@ from moundlab.operators import form as FO
 from moundlab.operators import matchups as MU
 from moundlab.operators import models as M
 from moundlab.operators import next_pitch as N
+from moundlab.operators import pitch_types as PT
 from moundlab.operators import pitchers as P
 from moundlab.operators import players as PL
 from moundlab.operators import retraining as RT
@@ -475,6 +476,10 @@ def next_pitch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.next_pitch_model(inputs.stored(N.pitch_situations(inputs.current(spark, data_dir))), os.path.join(run_dir(spark, "models"), "next_pitch"))
 
 
+def fill_missing_pitch_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.fill_missing_pitch_types(inputs.stored(inputs.current(spark, data_dir).select(*KEY, "pitcher", "pitch_type", "p_throws", *PT.SPREADS)))
+
+
 def _batted_pa(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "training"), "batted_balls")
     write_table(M.batted_ball_rows(inputs.batter_pa(spark, data_dir)), out)
