@@ -2,38 +2,33 @@
 
 Pull files are read with Structured Streaming in arrival (modification time)
 order. Each micro-batch is upserted into the current pitch table by
-``foreachBatch``:
+``foreachBatch``. The table is a folder of numbered layers, each with one row
+per pitch; a pitch's current version is the latest one in any layer:
 
-1. The batch's rows are merged with the stored rows of the hash buckets they
-   touch (the table is partitioned by ``bucket = pmod(xxhash64(game_pk), n)``,
-   so a pitch never changes bucket and only touched buckets are read).
-2. The merged buckets, and the change in per-day pitch-type counts, are staged
-   under the batch id. A staged batch that finished is reused on a rerun.
-3. Touched buckets are replaced with dynamic partition overwrite, and the
-   daily counts are advanced to a new version named by the batch id.
+1. The batch's rows are merged among themselves and written as a new layer, so
+   a small batch costs what it holds, however large the table is.
+2. The change that it makes to the per-day pitch-type counts is added to them,
+   as a new version named by the layer's number.
+3. When the layers after the oldest one have grown to its size, all are merged into one.
 
 Structured Streaming's checkpoint replays an unfinished batch with the same
-rows and id, and every step above is idempotent for a given id, so a restart
-neither loses nor double-counts a row. Late rows need no watermark: the
-current table is the state, and any row of any age is merged into it.
+rows and id. A layer's name holds both checkpoint and id, and what a batch has
+finished is not done again, so a restart neither loses nor double-counts a
+row. Late rows need no watermark: the current table is the state, and any row
+of any age is merged into it. ``current_table`` reads the table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundlab.sources import fs
-from moundlab.sources.landing import merge_pitch_versions
-from moundlab.sources.schema import PITCH_KEY, PITCH_SCHEMA, nan_to_null
-
-DEFAULT_BUCKETS = 64
-
-
-def pitch_bucket(buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64("game_pk"), F.lit(buckets)).cast("int")
+from moundlab.sources.landing import merge_pitch_versions, merge_stored_pitches
+from moundlab.sources.schema import PITCH_KEY, PITCH_SCHEMA
 
 
 def read_pull_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,72 +39,74 @@ def read_pull_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
-def _type_counts(rows: DataFrame, sign: int) -> DataFrame:
-    return (
-        rows.filter(F.col("pitch_type").isNotNull())
-        .groupBy("game_date", "pitch_type")
-        .agg((F.count(F.lit(1)) * F.lit(sign)).alias("delta"))
-    )
+def _number(layer: str) -> int:
+    return int(layer.split("-")[1])
+
+
+def _layers(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
+    """Finished layers that make up the table, oldest first; with ``before``, as it was before that layer."""
+    found = [d for d in fs.list_dirs(spark, table_dir) if (before is None or _number(d) < before) and fs.committed(spark, os.path.join(table_dir, d))]
+    merged = max((d for d in found if d.startswith("merged-")), key=_number, default=None)
+    later = sorted((d for d in found if d.startswith("batch-") and (merged is None or _number(d) > _number(merged))), key=_number)
+    return [os.path.join(table_dir, d) for d in ([merged] if merged else []) + later]
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current pitch table: one row per pitch, its latest version, with the ``pulls`` that landed it."""
+    layers = _layers(spark, table_dir)
+    rows = spark.read.parquet(*layers)
+    return rows if len(layers) == 1 else merge_stored_pitches(rows)
 
 
 class CurrentPitchSink:
     """``foreachBatch`` handler that upserts each batch into the current pitch table."""
 
-    def __init__(self, table_dir: str, work_dir: str, buckets: int = DEFAULT_BUCKETS, track_mix: bool = False):
+    def __init__(self, table_dir: str, checkpoint_dir: str, mix_dir: str | None = None):
         self.table_dir = table_dir
-        self.work_dir = work_dir
-        self.buckets = buckets
-        self.track_mix = track_mix
-
-    def stage_dir(self, batch_id: int) -> str:
-        return os.path.join(self.work_dir, "staged", f"batch={batch_id}")
-
-    def mix_dir(self) -> str:
-        return os.path.join(self.work_dir, "daily_mix")
+        self.mix_dir = mix_dir
+        self.stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = self.stage_dir(batch_id)
-        merged_path = os.path.join(stage, "merged")
-        delta_path = os.path.join(stage, "delta")
-        if not fs.committed(spark, merged_path):
-            self._stage(spark, batch, merged_path, delta_path)
-        merged = spark.read.parquet(merged_path)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.table_dir)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        if self.track_mix:
-            self._advance_mix(spark, batch_id, spark.read.parquet(delta_path))
-
-    def _stage(self, spark: SparkSession, batch: DataFrame, merged_path: str, delta_path: str) -> None:
-        bucket = pitch_bucket(self.buckets)
-        rows = nan_to_null(batch)
-        touched = [r[0] for r in rows.select(bucket.alias("b")).distinct().collect()]
-        key = list(PITCH_KEY)
-        stored = None
-        if fs.committed(spark, self.table_dir) or fs.list_dirs(spark, self.table_dir):
-            stored = spark.read.parquet(self.table_dir).filter(F.col("bucket").isin(touched)).drop("bucket")
-        merged = merge_pitch_versions(stored, rows).withColumn("bucket", bucket)
-        if self.track_mix:
-            batch_keys = rows.select(*key).distinct()
-            new = merged.join(batch_keys, key, "left_semi")
-            parts = [_type_counts(new, 1)]
-            if stored is not None:
-                parts.append(_type_counts(stored.join(batch_keys, key, "left_semi"), -1))
-            delta = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            delta.groupBy("game_date", "pitch_type").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(delta_path)
-        merged.write.mode("overwrite").parquet(merged_path)
-
-    def _advance_mix(self, spark: SparkSession, batch_id: int, delta: DataFrame) -> None:
-        target = os.path.join(self.mix_dir(), f"v={batch_id:012d}")
+        names = fs.list_dirs(spark, self.table_dir)
+        tag = f"-{self.stream}-{batch_id}"
+        name = next((d for d in names if d.endswith(tag)), None) or f"batch-{max(map(_number, names), default=0) + 1:09d}{tag}"
+        layer = os.path.join(self.table_dir, name)
+        if not fs.committed(spark, layer):
+            merge_pitch_versions(None, batch).write.mode("overwrite").parquet(layer)
+        if self.mix_dir:
+            self._advance_mix(spark, layer, _number(name))
+        self._merge_layers(spark)
+
+    def _merge_layers(self, spark: SparkSession) -> None:
+        layers = _layers(spark, self.table_dir)
+        sizes = [fs.size(spark, path) for path in layers]
+        if len(layers) > 1 and sum(sizes[1:]) >= sizes[0]:
+            merged = os.path.join(self.table_dir, f"merged-{_number(os.path.basename(layers[-1])):09d}")
+            merge_stored_pitches(spark.read.parquet(*layers)).write.mode("overwrite").parquet(merged)
+
+    def _mix_change(self, spark: SparkSession, layer: str, number: int) -> DataFrame:
+        """What the layer adds to and takes from the counts: its pitches' versions before it and after it."""
+        columns = [*PITCH_KEY, "game_date", "pitch_type", "pulled_at", "source_file"]
+        new = spark.read.parquet(layer).select(*columns)
+        rows = new.withColumn("stored", F.lit(False))
+        before = _layers(spark, self.table_dir, number)
+        if before:
+            stored = spark.read.parquet(*before).select(*columns).join(new.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
+            rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
+        value, version = F.struct("game_date", "pitch_type"), F.struct("pulled_at", "source_file")
+        pitches = rows.groupBy(*PITCH_KEY).agg(F.max_by(value, version).alias("now"), F.max_by(value, F.when(F.col("stored"), version)).alias("was"))
+        counted = F.array(*[F.struct(F.col(c)["game_date"].alias("game_date"), F.col(c)["pitch_type"].alias("pitch_type"), F.lit(n).alias("delta")) for c, n in (("now", 1), ("was", -1))])
+        return pitches.select(F.inline(counted)).filter(F.col("pitch_type").isNotNull())
+
+    def _advance_mix(self, spark: SparkSession, layer: str, number: int) -> None:
+        target = os.path.join(self.mix_dir, f"v={number:012d}")
         if fs.committed(spark, target):
             return
-        earlier = [d for d in fs.list_dirs(spark, self.mix_dir()) if d < f"v={batch_id:012d}" and fs.committed(spark, os.path.join(self.mix_dir(), d))]
+        delta = self._mix_change(spark, layer, number)
+        earlier = [d for d in fs.list_dirs(spark, self.mix_dir) if d < f"v={number:012d}" and fs.committed(spark, os.path.join(self.mix_dir, d))]
         if earlier:
-            base = spark.read.parquet(os.path.join(self.mix_dir(), earlier[-1])).select("game_date", "pitch_type", F.col("pitches").alias("delta"))
+            base = spark.read.parquet(os.path.join(self.mix_dir, earlier[-1])).select("game_date", "pitch_type", F.col("pitches").alias("delta"))
             delta = base.unionByName(delta)
         counts = delta.groupBy("game_date", "pitch_type").agg(F.sum("delta").cast("long").alias("pitches"))
         counts.filter(F.col("pitches") != 0).write.mode("overwrite").parquet(target)
@@ -126,9 +123,8 @@ def stream_pitch_landing(spark: SparkSession, source_dir: str, table_dir: str, c
     Run it again when more pulls arrive: the checkpoint makes it resume after
     the last committed batch.
     """
-    sink = CurrentPitchSink(table_dir, os.path.join(os.path.dirname(checkpoint_dir.rstrip("/")), "landing-work"))
-    _run(read_pull_stream(spark, source_dir, max_files_per_trigger), sink, checkpoint_dir)
-    return spark.read.parquet(table_dir).select(*PITCH_KEY, "source_file", "pulled_at")
+    _run(read_pull_stream(spark, source_dir, max_files_per_trigger), CurrentPitchSink(table_dir, checkpoint_dir), checkpoint_dir)
+    return current_table(spark, table_dir).select(*PITCH_KEY, "source_file", "pulled_at")
 
 
 def latest_mix(spark: SparkSession, mix_dir: str) -> DataFrame:
@@ -147,9 +143,9 @@ def daily_pitch_mix_stream(spark: SparkSession, source_dir: str, work_dir: str,
     A revision moves its pitch from the old (day, type) to the new one, and a
     late row adds to its own day, whatever its age.
     """
-    sink = CurrentPitchSink(os.path.join(work_dir, "current_pitches"), work_dir, track_mix=True)
+    sink = CurrentPitchSink(os.path.join(work_dir, "current_pitches"), checkpoint_dir, os.path.join(work_dir, "daily_mix"))
     _run(read_pull_stream(spark, source_dir, max_files_per_trigger), sink, checkpoint_dir)
-    return latest_mix(spark, sink.mix_dir())
+    return latest_mix(spark, sink.mix_dir)
 
 
 def batch_daily_mix(current: DataFrame) -> DataFrame:
