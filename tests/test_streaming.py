@@ -55,3 +55,19 @@ def test_landing_and_mix_resume_without_loss_or_repeats(spark, scratch):
     assert got == {(dt.date(2024, 5, 1), "FF"): 4, (dt.date(2024, 5, 1), "CH"): 1, (dt.date(2024, 5, 2), "SL"): 2}
     shares = {(r["game_date"], r["pitch_type"]): r["share"] for r in mix.collect()}
     assert shares[(dt.date(2024, 5, 1), "CH")] == 0.2
+
+
+def test_small_pull_writes_its_own_rows_only(spark, scratch):
+    src, table, ckpt = (os.path.join(scratch, d) for d in ("arrivals", "current", "ckpt"))
+    os.makedirs(src)
+    t = dt.datetime(2024, 6, 1)
+    _write_pull(spark, src, "season", 0, [{"game_pk": g, "pitch_number": i, "source_file": "season", "pulled_at": t} for g in range(1, 200) for i in range(1, 20)])
+    S.stream_pitch_landing(spark, src, table, ckpt)
+    before = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    _write_pull(spark, src, "fix", 1, [{"game_pk": g, "pitch_number": 3, "source_file": "fix", "pulled_at": t + dt.timedelta(days=1)} for g in range(1, 100)])
+    landed = S.stream_pitch_landing(spark, src, table, ckpt)
+    after = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    assert before <= after
+    assert spark.read.parquet(*sorted(after - before)).count() == 99
+    assert landed.count() == 199 * 19
+    assert landed.filter("source_file = 'fix'").count() == 99
