@@ -11,7 +11,7 @@ from moundlab.operators.features import current_pa_endings
 from moundlab.plans import from_files, inputs
 from tests.rows import pitches
 
-SHARED = ["interaction_features", "matchup", "pressure_trends"]
+SHARED = ["interaction_features", "matchup", "pressure_trends", "velocity_vs_contact"]
 
 
 @pytest.mark.parametrize("name", SHARED)
