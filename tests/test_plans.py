@@ -42,3 +42,8 @@ def test_windows_are_partitioned(spark, sf0001):
     for name in ("previous_pitch", "pa_endings"):
         plan = _plan(getattr(from_files, name)(spark, sf0001))
         assert "SinglePartition" not in plan
+
+
+def test_current_versions_and_previous_pitches_share_one_shuffle(spark, sf0001):
+    for name in ("previous_pitch", "pitch_level_enhanced"):
+        assert _plan(getattr(from_files, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
