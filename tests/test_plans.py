@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from moundlab.operators.features import enrich_pitches
 from moundlab.plans import from_files
 
 
@@ -47,3 +48,17 @@ def test_windows_are_partitioned(spark, sf0001):
 def test_current_versions_and_previous_pitches_share_one_shuffle(spark, sf0001):
     for name in ("previous_pitch", "pitch_level_enhanced"):
         assert _plan(getattr(from_files, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["build_pitcher_profiles"])
+def test_whole_jobs_shuffle_pitches_once(spark, sf0001, monkeypatch, name):
+    class Built(Exception):
+        pass
+
+    def build(current, out_dir):
+        raise Built(_plan(enrich_pitches(current)))
+
+    monkeypatch.setattr(from_files.J, "build_pitcher_profiles", build)
+    with pytest.raises(Built) as built:
+        getattr(from_files, name)(spark, sf0001)
+    assert str(built.value).count("Exchange hashpartitioning") == 1
