@@ -50,7 +50,7 @@ def test_current_versions_and_previous_pitches_share_one_shuffle(spark, sf0001):
         assert _plan(getattr(from_files, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["build_pitcher_profiles", "all_reports"])
+@pytest.mark.parametrize("name", ["build_pitcher_profiles", "all_reports", "table_summary"])
 def test_whole_jobs_shuffle_pitches_once(spark, sf0001, monkeypatch, name):
     class Built(Exception):
         pass
