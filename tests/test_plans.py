@@ -62,3 +62,17 @@ def test_whole_jobs_shuffle_pitches_once(spark, sf0001, monkeypatch, name):
     with pytest.raises(Built) as built:
         getattr(from_files, name)(spark, sf0001)
     assert str(built.value).count("Exchange hashpartitioning") == 1
+
+
+def test_rebuild_merges_and_enriches_in_one_shuffle(spark, sf0001, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def write(df, *args, **options):
+        raise Written(_plan(df))
+
+    monkeypatch.setattr(from_files.J, "write_table", write)
+    with pytest.raises(Written) as written:
+        from_files.rebuild_all_outputs(spark, sf0001)
+    assert "prev_pitch_type" in str(written.value)
+    assert str(written.value).count("Exchange hashpartitioning") == 1
