@@ -2,14 +2,16 @@
 
 Pull files are read with Structured Streaming in arrival (modification time)
 order. Each micro-batch is upserted into the current pitch table by
-``foreachBatch``. The table is a folder of numbered layers, each with one row
-per pitch; a pitch's current version is the latest one in any layer:
+``foreachBatch``. The table is a folder of numbered layers; a pitch's current
+version is the latest one in any layer:
 
-1. The batch's rows are merged among themselves and written as a new layer, so
-   a small batch costs what it holds, however large the table is.
+1. The batch's rows are written as a new layer, without a shuffle, so a batch costs
+   what it holds, however large the table is. Their versions take effect at once, as
+   ``current_table`` merges the layers that it reads.
 2. The change that it makes to the per-day pitch-type counts is added to them,
    as a new version named by the layer's number.
-3. When the layers after the oldest one have grown to its size, all are merged into one.
+3. When the layers after the oldest one have grown to three times its size, all are
+   merged into one with a single row per pitch, so that every row is rewritten about once.
 
 Structured Streaming's checkpoint replays an unfinished batch with the same
 rows and id. A layer's name holds both checkpoint and id, and what a batch has
@@ -27,9 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundlab.sources import fs
-from moundlab.sources.landing import merge_pitch_versions, merge_stored_pitches
+from moundlab.sources.landing import landed_versions, merge_stored_pitches
 from moundlab.sources.schema import PITCH_KEY, PITCH_SCHEMA
 
+#: Size of the later layers, in sizes of the oldest one, at which all are merged.
+MERGE_AT = 3
+
 
 def read_pull_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pull files under ``source_dir`` as a stream with the declared pitch schema, oldest file first."""
@@ -43,6 +48,10 @@ def _number(layer: str) -> int:
     return int(layer.split("-")[1])
 
 
+def _is_merged(path: str) -> bool:
+    return os.path.basename(path).startswith("merged-")
+
+
 def _layers(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
     """Finished layers that make up the table, oldest first; with ``before``, as it was before that layer."""
     found = [d for d in fs.list_dirs(spark, table_dir) if (before is None or _number(d) < before) and fs.committed(spark, os.path.join(table_dir, d))]
@@ -55,7 +64,7 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current pitch table: one row per pitch, its latest version, with the ``pulls`` that landed it."""
     layers = _layers(spark, table_dir)
     rows = spark.read.parquet(*layers)
-    return rows if len(layers) == 1 else merge_stored_pitches(rows)
+    return rows if [_is_merged(path) for path in layers] == [True] else merge_stored_pitches(rows)
 
 
 class CurrentPitchSink:
@@ -73,7 +82,7 @@ class CurrentPitchSink:
         name = next((d for d in names if d.endswith(tag)), None) or f"batch-{max(map(_number, names), default=0) + 1:09d}{tag}"
         layer = os.path.join(self.table_dir, name)
         if not fs.committed(spark, layer):
-            merge_pitch_versions(None, batch).write.mode("overwrite").parquet(layer)
+            landed_versions(batch).write.mode("overwrite").parquet(layer)
         if self.mix_dir:
             self._advance_mix(spark, layer, _number(name))
         self._merge_layers(spark)
@@ -81,7 +90,7 @@ class CurrentPitchSink:
     def _merge_layers(self, spark: SparkSession) -> None:
         layers = _layers(spark, self.table_dir)
         sizes = [fs.size(spark, path) for path in layers]
-        if len(layers) > 1 and sum(sizes[1:]) >= sizes[0]:
+        if len(layers) > 1 and sum(sizes[1:]) >= MERGE_AT * sizes[0]:
             merged = os.path.join(self.table_dir, f"merged-{_number(os.path.basename(layers[-1])):09d}")
             merge_stored_pitches(spark.read.parquet(*layers)).write.mode("overwrite").parquet(merged)
 

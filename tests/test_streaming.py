@@ -71,3 +71,16 @@ def test_small_pull_writes_its_own_rows_only(spark, scratch):
     assert spark.read.parquet(*sorted(after - before)).count() == 99
     assert landed.count() == 199 * 19
     assert landed.filter("source_file = 'fix'").count() == 99
+
+
+def test_a_batch_is_landed_without_a_shuffle_and_its_versions_merge(spark, scratch, monkeypatch):
+    src, table, ckpt = (os.path.join(scratch, d) for d in ("arrivals", "current", "ckpt"))
+    os.makedirs(src)
+    t = dt.datetime(2024, 6, 1)
+    _write_pull(spark, src, "twice", 0, [{"pitch_number": 1, "source_file": f, "pulled_at": t} for f in ("a", "b", "b")])
+    plans, versions = [], S.landed_versions
+    monkeypatch.setattr(S, "landed_versions", lambda batch: plans.append(versions(batch)) or plans[-1])
+    landed = S.stream_pitch_landing(spark, src, table, ckpt)
+    assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in landed.collect()] == [(1, 1, 1, "b", t)]
+    assert S.current_table(spark, table).first()["pulls"] == ["a", "b"]
