@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundlab.sources.current import dealt
 from moundlab.sources.schema import PITCH_KEY
 
 HAND_VALUES = ("L", "R")
@@ -47,17 +48,19 @@ def duplicate_pitch_keys(pitches: DataFrame) -> DataFrame:
     Every row's values outside the key, the pull name and the pull time are
     reduced to a 64-bit hash (NaN hashes as NaN, -0.0 as 0.0; which values are null
     counts too, as a null adds nothing to the hash itself), and a key's rows
-    differ when the hash has more than one value. The aggregation is a hash
-    aggregation with map-side partial results.
+    differ when the hash has more than one value. Only the key, the pull name and the
+    hash are shuffled, before anything is aggregated: nearly every key is landed once,
+    so partial results would be as many as the rows.
     """
     skip = set(PITCH_KEY) | {"source_file", "pulled_at"}
     dtypes = dict(pitches.dtypes)
     content = [_normalised(c, dtypes[c]) for c in pitches.columns if c not in skip]
     h = F.xxhash64(*content, *[c.isNull() for c in content])
-    agg = pitches.groupBy(*PITCH_KEY).agg(
+    rows = dealt(pitches.select(*PITCH_KEY, "source_file", h.alias("content")), *PITCH_KEY)
+    agg = rows.groupBy(*PITCH_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("versions"),
-        (F.min(h) != F.max(h)).alias("differing"),
+        (F.min("content") != F.max("content")).alias("differing"),
     )
     return agg.filter(F.col("rows") > 1)
 
