@@ -232,7 +232,7 @@ def _prob(label: str) -> Column:
 
 
 def fit_outcome_models(train: DataFrame, seed: int = 7, targets=OUTCOME_TARGETS) -> dict[str, PipelineModel]:
-    frame = in_fixed_order(_feature_frame(train, OUTCOME_FEATURES), *PA_KEY)
+    frame = in_fixed_order(_feature_frame(train, OUTCOME_FEATURES).select(*PA_KEY, *OUTCOME_FEATURES, *OUTCOME_TARGETS), *PA_KEY)
     models = {}
     for t in targets:
         labelled = frame.withColumn(t, F.col(t).cast("double"))
@@ -312,7 +312,7 @@ def feature_importances(spark, models: dict[str, PipelineModel], features=OUTCOM
 def cross_validated_outcome_errors(folded_tt: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
     """Out-of-fold mean squared error of each outcome model against the other folds' constant rate."""
     spark = folded_tt.sparkSession
-    frame = in_fixed_order(_feature_frame(folded_tt, OUTCOME_FEATURES), *PA_KEY)
+    frame = in_fixed_order(_feature_frame(folded_tt, OUTCOME_FEATURES).select(*PA_KEY, "fold", *OUTCOME_FEATURES, *OUTCOME_TARGETS), *PA_KEY)
     results = None
     for k in range(folds):
         train = frame.filter(F.col("fold") != k)
