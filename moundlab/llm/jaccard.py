@@ -97,6 +97,8 @@ def entries(grams: np.ndarray, limits: np.ndarray, percent: int = PERCENT) -> np
     sets are equal need no entries. A few parts more than that differ, so that some
     parts of similar sets are equal; a set with fewer empty parts than these has a part
     with n-grams among them, and leaves out its empty parts, which unrelated sets share.
+    A hash has 48 bits: entries are most of what is stored and shuffled, and the few sets
+    that meet by chance are compared like others.
     """
     home, out = int(np.searchsorted(limits, len(grams), side="right")) - 1, []
     for band in (home, home - 1):
@@ -107,7 +109,7 @@ def entries(grams: np.ndarray, limits: np.ndarray, percent: int = PERCENT) -> np
             part = (grams >> np.uint64(20)) % np.uint64(parts)
             counts = np.zeros(parts, dtype=np.uint64)
             np.add.at(counts, part, _CELL[(grams & np.uint64(_CELLS - 1)).astype(np.intp)])
-            keys = _mix(counts + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+            keys = _mix(counts + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))) >> np.uint64(16)
             filled = np.bincount(part.astype(np.intp), minlength=parts) > 0
             out.append(keys[filled] if parts - filled.sum() < equal else keys)
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
