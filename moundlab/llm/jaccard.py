@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundlab.llm.components import components
@@ -85,33 +85,35 @@ def bands(percent: int = PERCENT, most: int = 2**40) -> np.ndarray:
     """Lower bounds of size bands; sets that can be similar lie in the same band or in adjacent ones."""
     out = [1]
     while out[-1] < most:
-        out.append(out[-1] * 100 // percent + 1)
+        out.append(max(2 * out[-1], out[-1] * 100 // percent + 1))
     return np.array(out)
 
 
 def entries(grams: np.ndarray, limits: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The index entries of one set: a hash of (band, part, counts of the part's groups) for its band and the one below.
+    """The index entries of one set: a hash of (band, part, counts of the part's groups) for its band and, near its lower end, the one below.
 
-    Of two similar sets the smaller has at most s n-grams, the most in its band,
-    and they differ in at most s * (100 - percent) / percent. Bands in which similar
-    sets are equal need no entries. A few parts more than that differ, so that some
-    parts of similar sets are equal; a set with fewer empty parts than these has a part
-    with n-grams among them, and leaves out its empty parts, which unrelated sets share.
+    Similar sets of a and b n-grams differ in at most (a + b) * (100 - percent) / (100 + percent)
+    of them, and so in no more parts. With all parts in one fixed order, fullest first, one of
+    the first parts of a set, one more than can differ, is also among the first parts of
+    every set similar to it. Only these become entries: they are few, and unrelated sets
+    seldom share a full part. Sets to which only equal ones are similar need none.
     A hash has 48 bits: entries are most of what is stored and shuffled, and the few sets
     that meet by chance are compared like others.
     """
-    home, out = int(np.searchsorted(limits, len(grams), side="right")) - 1, []
-    for band in (home, home - 1):
-        differing = int(limits[band + 1] - 1) * (100 - percent) // percent if band >= 0 else 0
-        if differing:
-            equal = 1 + differing // 8
-            parts = differing + equal
-            part = (grams >> np.uint64(20)) % np.uint64(parts)
+    size, out = len(grams), []
+    home = int(np.searchsorted(limits, size, side="right")) - 1
+    for band, largest in ((home, size * 100 // percent), (home - 1, int(limits[home]) - 1)):
+        differing = (size + largest) * (100 - percent) // (100 + percent)
+        if band >= 0 and 100 * largest >= percent * size and differing:
+            most = int(limits[band + 1] - 1) * (100 - percent) // percent
+            parts = most + 1 + most // 8
+            part = ((grams >> np.uint64(20)) % np.uint64(parts)).astype(np.intp)
             counts = np.zeros(parts, dtype=np.uint64)
             np.add.at(counts, part, _CELL[(grams & np.uint64(_CELLS - 1)).astype(np.intp)])
             keys = _mix(counts + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))) >> np.uint64(16)
-            filled = np.bincount(part.astype(np.intp), minlength=parts) > 0
-            out.append(keys[filled] if parts - filled.sum() < equal else keys)
+            missing = (2**16 - 1 - np.minimum(np.bincount(part, minlength=parts), 2**16 - 1)).astype(np.uint64)
+            first = np.partition((missing << np.uint64(48)) | keys, differing)[: differing + 1]
+            out.append(first & np.uint64(2**48 - 1))
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
@@ -210,9 +212,10 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     classes = ws.store(equal.agg(F.min("id").alias("rep"), *[F.min(c).alias(c) for c in [*_POINT[1:], "fine"]]), "classes")
     sizes = ws.store(sets.select("id", "n", "whole"), "sizes")
 
-    index = sets.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", F.explode("entries").alias("entry"))
-    shared = ws.store(index.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1").select("entry"), "shared")
-    members = ws.store(index.join(shared, "entry").select("entry", "id"), "members")
+    index = sets.select("id", "entries").join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", F.explode("entries").alias("entry"))
+    # One shuffle of the entries finds those with several members and keeps the members.
+    shared = index.withColumn("members", F.count("*").over(Window.partitionBy("entry"))).where("members > 1")
+    members = ws.store(shared.select("entry", "id"), "members")
     ws.drop(sets)
     weights = members.groupBy("id").agg(F.count("*").alias("weight"))
     centres = members.join(weights, "id").groupBy("entry").agg(F.max(F.struct("weight", "id")).getField("id").alias("centre"))

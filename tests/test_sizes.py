@@ -66,3 +66,16 @@ def test_pitch_type_models_are_made_after_the_shuffle(spark):
 def test_index_entries_leave_two_bytes_empty():
     found = jaccard.entries(np.unique(np.random.RandomState(1).randint(0, 2**62, 300).astype(np.uint64)), jaccard.bands())
     assert len(found) and int(found.max()) < 2**48
+
+
+def test_similar_sets_share_one_of_few_index_entries():
+    rng = np.random.RandomState(2)
+    for percent in (80, 90):
+        limits = jaccard.bands(percent)
+        for size in [*range(10, 60), 100, 127, 128, 140, 500, 513, 1000]:
+            pool = np.unique(rng.randint(0, 2**62, 2 * size).astype(np.uint64))
+            pool = pool[rng.permutation(len(pool))]
+            sets = [np.sort(pool[:size]), np.sort(pool[size * (100 - percent) // 100 : size]), np.sort(pool[: size * 100 // percent])]
+            found = [jaccard.entries(s, limits, percent) for s in sets]
+            assert len(np.intersect1d(found[0], found[1])) and len(np.intersect1d(found[0], found[2]))
+            assert len(found[0]) <= 2 * (size * (100 - percent) // percent + 1)
