@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from moundlab.functions.exprs import mean_of, plain_mean, r1, r3, round_half_even
 from moundlab.operators.features import HIT_EVENTS, STRIKEOUT_EVENTS, WALK_EVENTS, in_set, pitcher_inputs
 from moundlab.session import shared_dir
-from moundlab.sources.current import latest_per_key
+from moundlab.sources.current import dealt, latest_per_key
 from moundlab.sources.schema import PA_KEY, PITCH_KEY
 
 OUTCOME_FEATURES = (
@@ -51,8 +51,11 @@ def _lit_date(d) -> Column:
 
 
 def pa_last_rows(current: DataFrame) -> DataFrame:
-    """The greatest-pitch-number row of every plate appearance, when it carries an event."""
-    return latest_per_key(current, key=PA_KEY, order=(F.col("pitch_number").desc(),)).filter(F.col("events").isNotNull())
+    """The greatest-pitch-number row of every plate appearance, when it carries an event.
+
+    Pitches are dealt out first, so that the rows a task sorts do not grow with the table.
+    """
+    return latest_per_key(dealt(current, *PA_KEY), key=PA_KEY, order=(F.col("pitch_number").desc(),)).filter(F.col("events").isNotNull())
 
 
 def training_table(current: DataFrame, cutoff) -> DataFrame:

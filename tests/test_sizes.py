@@ -44,6 +44,14 @@ def test_training_rows_from_event_pitches_equal_those_from_all(spark):
     assert "WindowGroupLimit" not in _plan(thin).split("Exchange hashpartitioning")[1]
 
 
+def test_last_pitches_are_found_in_partitions_that_grow_with_the_rows(spark, monkeypatch):
+    rows = _pulled_twice(spark)
+    monkeypatch.setattr(current, "PARTITION_ROWS", 2)
+    plan = _plan(models.pa_last_rows(rows))
+    assert plan.count("Exchange hashpartitioning") == 1 and f", {8 + rows.count() // 2}), REPARTITION_BY_NUM" in plan
+    assert "WindowGroupLimit" not in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_refresh_shuffles_only_games_of_the_pull(spark, scratch, monkeypatch):
     t = dt.datetime(2024, 6, 1)
     old = pitches(spark, [{"game_pk": g, "events": "single", "pitch_type": "FF", "pitch_name": "Fastball", "batter": 2, "pitcher": g} for g in (1, 2, 3)])
