@@ -3,7 +3,8 @@
 The n-grams of a document are hashed into groups, and the group counts are its
 point. Two sets that differ in at most d n-grams have counts at most d apart, so
 when the groups are dealt into more than d parts, at least one part has equal counts
-in both: these parts are the entries of the index, and d follows from the size band.
+in both. The fullest parts of a set, d + 1 of them, are its entries in the index, and d
+follows from its size.
 A point keeps one bit per group, set when the group has an n-gram, and a single
 count of the n-grams beyond the first of their groups.
 Documents that share an entry are compared with the best connected one among them.
