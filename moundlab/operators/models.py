@@ -199,8 +199,7 @@ def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
     training rows are. ``keys`` must tell the rows apart.
     """
     shared_dir(rows.sparkSession)
-    stored = rows.checkpoint()
-    return stored.repartition(8 + stored.count() // 1_000_000, *keys).sortWithinPartitions(*keys).checkpoint()
+    return dealt(rows.checkpoint(), *keys).sortWithinPartitions(*keys).checkpoint()
 
 
 def _feature_frame(df: DataFrame, features) -> DataFrame:

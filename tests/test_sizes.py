@@ -52,6 +52,11 @@ def test_last_pitches_are_found_in_partitions_that_grow_with_the_rows(spark, mon
     assert "WindowGroupLimit" not in plan.split("Exchange hashpartitioning")[1]
 
 
+def test_forests_read_partitions_that_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(current, "PARTITION_ROWS", 2)
+    assert models.in_fixed_order(spark.range(20), "id").rdd.getNumPartitions() == 8 + 20 // 2
+
+
 def test_refresh_shuffles_only_games_of_the_pull(spark, scratch, monkeypatch):
     t = dt.datetime(2024, 6, 1)
     old = pitches(spark, [{"game_pk": g, "events": "single", "pitch_type": "FF", "pitch_name": "Fastball", "batter": 2, "pitcher": g} for g in (1, 2, 3)])
