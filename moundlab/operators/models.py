@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -206,40 +207,54 @@ def _feature_frame(df: DataFrame, features) -> DataFrame:
     return df.withColumns({f: F.col(f).cast("double") for f in features})
 
 
-def outcome_pipeline(features, label: str, seed: int) -> Pipeline:
-    """Mean imputation, assembly and a shallow random forest for one binary label."""
+def outcome_features(features) -> Pipeline:
+    """Mean imputation and assembly of ``features``."""
     imputed = [f"{f}__f" for f in features]
     return Pipeline(
         stages=[
             Imputer(inputCols=list(features), outputCols=imputed, strategy="mean"),
             VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-            RandomForestClassifier(
-                labelCol=label,
-                featuresCol="features",
-                numTrees=40,
-                maxDepth=5,
-                minInstancesPerNode=50,
-                subsamplingRate=0.8,
-                seed=seed,
-                probabilityCol=f"{label}__prob",
-                rawPredictionCol=f"{label}__raw",
-                predictionCol=f"{label}__pred",
-            ),
         ]
     )
 
 
+def outcome_forest(label: str, seed: int) -> RandomForestClassifier:
+    """A shallow random forest for one binary label."""
+    return RandomForestClassifier(
+        labelCol=label,
+        featuresCol="features",
+        numTrees=40,
+        maxDepth=5,
+        minInstancesPerNode=50,
+        subsamplingRate=0.8,
+        seed=seed,
+        probabilityCol=f"{label}__prob",
+        rawPredictionCol=f"{label}__raw",
+        predictionCol=f"{label}__pred",
+    )
+
+
 def _prob(label: str) -> Column:
     return vector_to_array(F.col(f"{label}__prob"))[1]
 
 
 def fit_outcome_models(train: DataFrame, seed: int = 7, targets=OUTCOME_TARGETS) -> dict[str, PipelineModel]:
     frame = in_fixed_order(_feature_frame(train, OUTCOME_FEATURES).select(*PA_KEY, *OUTCOME_FEATURES, *OUTCOME_TARGETS), *PA_KEY)
-    models = {}
-    for t in targets:
-        labelled = frame.withColumn(t, F.col(t).cast("double"))
-        models[t] = outcome_pipeline(OUTCOME_FEATURES, t, seed).fit(labelled)
-    return models
+    return _fit_forests(frame, seed, targets)
+
+
+def _fit_forests(frame: DataFrame, seed: int, targets) -> dict[str, PipelineModel]:
+    """One forest per target over the rows of ``frame``, which are in a fixed order.
+
+    A forest reads its rows several times, so their features are imputed and assembled once
+    for all targets. They are kept on disk: the forests need the memory for their samples.
+    """
+    prepared = outcome_features(OUTCOME_FEATURES).fit(frame)
+    rows = prepared.transform(frame).select("features", *[F.col(t).cast("double").alias(t) for t in targets]).persist(StorageLevel.DISK_ONLY)
+    try:
+        return {t: PipelineModel([*prepared.stages, outcome_forest(t, seed).fit(rows)]) for t in targets}
+    finally:
+        rows.unpersist()
 
 
 def score_outcomes(models: dict[str, PipelineModel], rows: DataFrame, keep=("game_pk", "at_bat_number")) -> DataFrame:
@@ -315,23 +330,20 @@ def cross_validated_outcome_errors(folded_tt: DataFrame, folds: int = 5, seed: i
     """Out-of-fold mean squared error of each outcome model against the other folds' constant rate."""
     spark = folded_tt.sparkSession
     frame = in_fixed_order(_feature_frame(folded_tt, OUTCOME_FEATURES).select(*PA_KEY, "fold", *OUTCOME_FEATURES, *OUTCOME_TARGETS), *PA_KEY)
-    results = None
+    sums = frame.groupBy("fold").agg(*[f(F.col(t).cast("double")).alias(f"{f.__name__}_{t}") for t in OUTCOME_TARGETS for f in (F.sum, F.count)]).collect()
+    results = spark.createDataFrame([], "target string, fold int, rows bigint, base_error double, error double")
     for k in range(folds):
-        train = frame.filter(F.col("fold") != k)
-        test = frame.filter(F.col("fold") == k)
-        for t in OUTCOME_TARGETS:
-            labelled = train.withColumn(t, F.col(t).cast("double"))
-            model = outcome_pipeline(OUTCOME_FEATURES, t, seed).fit(labelled)
-            rate = train.select(F.avg(F.col(t).cast("double"))).scalar()
-            scored = model.transform(test.withColumn(t, F.col(t).cast("double")))
-            y = F.col(t)
-            res = scored.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.avg(F.pow(y - rate, 2)).alias("base_error"),
-                F.avg(F.pow(y - _prob(t), 2)).alias("error"),
-            ).select(F.lit(t).alias("target"), F.lit(k).cast("int").alias("fold"), "rows", "base_error", "error")
-            results = res if results is None else results.unionByName(res)
-    return results if results is not None else spark.createDataFrame([], "target string, fold int, rows bigint, base_error double, error double")
+        scored = frame.filter(F.col("fold") == k)
+        errors = []
+        for t, model in _fit_forests(frame.filter(F.col("fold") != k), seed, OUTCOME_TARGETS).items():
+            positive, n = (sum(r[f"{f}_{t}"] or 0 for r in sums if r["fold"] != k) for f in ("sum", "count"))
+            y = F.col(t).cast("double")
+            # The models of a fold share the stages before the forest.
+            scored = (model if "features" not in scored.columns else model.stages[-1]).transform(scored)
+            errors.append(F.struct(F.lit(t).alias("target"), F.avg(F.pow(y - F.lit(positive / n), 2)).alias("base_error"), F.avg(F.pow(y - _prob(t), 2)).alias("error")))
+        per_fold = scored.agg(F.count(F.lit(1)).alias("rows"), F.array(*errors).alias("errors")).select("rows", F.explode("errors").alias("e"))
+        results = results.unionByName(per_fold.select("e.target", F.lit(k).cast("int").alias("fold"), "rows", "e.base_error", "e.error"))
+    return results
 
 
 def batted_ball_rows(pa: DataFrame) -> DataFrame:

@@ -62,6 +62,20 @@ def test_outcome_model_recovers_planted_signal(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in pred.collect())
 
 
+def test_cross_validation_prepares_features_once_per_fold(spark, monkeypatch):
+    rows = _synthetic_pas(spark, 1500, 4).withColumn("fold", (F.col("game_pk") % 2).cast("int")).cache()
+    prepared, prepare = [], M.outcome_features
+    monkeypatch.setattr(M, "outcome_features", lambda features: prepared.append(1) or prepare(features))
+    got = {(r["target"], r["fold"]): r for r in M.cross_validated_outcome_errors(rows, folds=2).collect()}
+    assert len(prepared) == 2 and len(got) == 6
+    hits = {k: [r[0] for r in rows.filter(F.col("fold") == k).select("is_hit").collect()] for k in (0, 1)}
+    for k in (0, 1):
+        rate = sum(hits[1 - k]) / len(hits[1 - k])
+        assert got["is_hit", k]["rows"] == 750
+        assert abs(got["is_hit", k]["base_error"] - sum((y - rate) ** 2 for y in hits[k]) / 750) < 1e-12
+        assert got["is_strikeout", k]["error"] < got["is_strikeout", k]["base_error"] - 0.01
+
+
 def test_as_of_season_matches_brute_force(spark):
     pa = spark.createDataFrame(
         [(1, 2020, 1.0), (1, 2020, 3.0), (1, 2021, None), (1, 2022, 10.0), (2, 2021, 4.0)],
